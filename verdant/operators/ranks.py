@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,15 @@ def value_positions(df: DataFrame, value: str, by: Sequence[str] = (), buckets:
     counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        edges = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10_000).alias("_edges"))
-        counts = counts.join(edges, keys).withColumn(
+        if by:
+            edges = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10_000).alias("_edges"))
+            counts = counts.join(edges, keys)
+        else:
+            # one group: the edges are a bounded list, read once and inlined
+            row = counts.agg(F.percentile_approx(value, probs, 10_000).alias("e")).first()
+            edge_list = [e for e in (row["e"] or [])]
+            counts = counts.withColumn("_edges", F.array(*[F.lit(e) for e in edge_list]) if edge_list else F.array())
+        counts = counts.withColumn(
             "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value)))
         ).drop("_edges")
     else:
@@ -83,19 +92,31 @@ def exact_quantiles(
     """
     keys = _keys(by)
     pos = value_positions(df, value, by, buckets)
-    groups = pos.select(*keys, "n").distinct()
-    targets = groups.select(*keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    h = (F.col("n") - 1) * F.col("p")
-    targets = targets.select(
-        *keys, "p", F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"), (h - F.floor(h)).alias("_frac")
-    )
-    # targets has (groups x probs) rows: broadcast, and stream the distinct values past it
-    hit = pos.join(F.broadcast(targets), keys).where(
-        ((F.col("before") <= F.col("_lo")) & (F.col("_lo") < F.col("before") + F.col("cnt")))
-        | ((F.col("before") <= F.col("_hi")) & (F.col("_hi") < F.col("before") + F.col("cnt")))
-    )
-    lo_v = F.max(F.when((F.col("before") <= F.col("_lo")) & (F.col("_lo") < F.col("before") + F.col("cnt")), F.col(value)))
-    hi_v = F.max(F.when((F.col("before") <= F.col("_hi")) & (F.col("_hi") < F.col("before") + F.col("cnt")), F.col(value)))
+    inside_lo = (F.col("before") <= F.col("_lo")) & (F.col("_lo") < F.col("before") + F.col("cnt"))
+    inside_hi = (F.col("before") <= F.col("_hi")) & (F.col("_hi") < F.col("before") + F.col("cnt"))
+    if by:
+        groups = pos.select(*keys, "n").distinct()
+        targets = groups.select(*keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        h = (F.col("n") - 1) * F.col("p")
+        targets = targets.select(
+            *keys, "p", F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"), (h - F.floor(h)).alias("_frac")
+        )
+        # targets has (groups x probs) rows: broadcast, and stream the distinct values past it
+        hit = pos.join(F.broadcast(targets), keys).where(inside_lo | inside_hi)
+    else:
+        # one group: the target positions are a few numbers computed from n
+        n = pos.agg(F.max("n")).first()[0] or 0
+        hit = None
+        for p in probs:
+            h = (n - 1) * float(p)
+            lo, hi = int(np.floor(h)), int(np.ceil(h))
+            part = pos.select(
+                *keys, value, "cnt", "before", F.lit(float(p)).alias("p"), F.lit(lo).alias("_lo"),
+                F.lit(hi).alias("_hi"), F.lit(h - lo).alias("_frac"),
+            ).where(inside_lo | inside_hi)
+            hit = part if hit is None else hit.unionByName(part)
+    lo_v = F.max(F.when(inside_lo, F.col(value)))
+    hi_v = F.max(F.when(inside_hi, F.col(value)))
     q = hit.groupBy(*keys, "p").agg(lo_v.alias("_lv"), hi_v.alias("_hv"), F.first("_frac").alias("_frac"))
     q = q.select(*keys, "p", (F.col("_lv") + F.col("_frac") * (F.col("_hv") - F.col("_lv"))).alias("q"))
     return q.drop(_ONE) if not by else q
