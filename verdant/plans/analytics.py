@@ -359,7 +359,7 @@ def coverage_report(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("country_id").alias("n_countries"),
         F.countDistinct("product_id").alias("n_products"),
-        (F.count("co2_kg") / F.count(F.lit(1))).alias("co2_share"),
+        F.try_divide(F.count("co2_kg").cast("double"), F.count(F.lit(1)).cast("double")).alias("co2_share"),
         F.countDistinct("category").alias("n_categories"),
     )
 

@@ -32,11 +32,18 @@ def _correlation_row(df: DataFrame, x: str, y: str, name: str = "r") -> DataFram
     )
     r = F.when((F.col("n") >= 3) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_r"))
     a = a.select("n", r.alias(name))
-    t = F.col(name) * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - F.col(name) * F.col(name)))
-    a = a.select("n", name, t.alias("t"), (F.col("n") - 2).cast("bigint").alias("df"))
+    a = a.select("n", name, t_statistic(F.col(name), F.col("n")).alias("t"), (F.col("n") - 2).cast("bigint").alias("df"))
     return a.select("n", name, "t", "df", t_two_sided_p(F.col("t"), F.col("df").cast("double")).alias("p"))
 
 
+def t_statistic(r: F.Column, n: F.Column) -> F.Column:
+    """r sqrt((n - 2) / (1 - r^2)); a perfect correlation gives an infinite t."""
+    inf = F.lit(float("inf"))
+    return F.when(F.abs(r) >= 1, F.signum(r) * inf).otherwise(
+        r * F.sqrt(F.try_divide((n - 2).cast("double"), F.lit(1.0) - r * r))
+    )
+
+
 def pearson(df: DataFrame, x: str, y: str, log: bool = False) -> DataFrame:
     """Pearson correlation with its Student t test, optionally on log1p values."""
     if log:
@@ -111,8 +118,7 @@ FEATURES = ("quantity_kt", "gdp_per_head", "urban_pct", "population", "farmland_
 
 def screen_features_of(df: DataFrame, features: Sequence[str] = FEATURES, target: str = "co2_kg") -> DataFrame:
     m = spearman_matrix_of(df, [target, *features]).where(F.col("col_a") == target)
-    t = F.col("rho") * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - F.col("rho") * F.col("rho")))
-    p = t_two_sided_p(t, (F.col("n") - 2).cast("double"))
+    p = t_two_sided_p(t_statistic(F.col("rho"), F.col("n")), (F.col("n") - 2).cast("double"))
     out = m.select(F.col("col_b").alias("feature"), "rho", p.alias("p"), "n")
     stars = (
         F.when(F.col("p") < 0.001, F.lit("***")).when(F.col("p") < 0.01, F.lit("**")).when(F.col("p") < 0.05, F.lit("*")).otherwise(F.lit(""))
@@ -141,7 +147,7 @@ def anova(df: DataFrame, group: str, value: str) -> DataFrame:
         F.sum(F.col("ng") * (F.col("mg") - F.col("grand")) * (F.col("mg") - F.col("grand"))).alias("ssb"),
     )
     ssb = F.col("ssb")
-    f = (ssb / (F.col("k") - 1)) / (F.col("ssw") / (F.col("n") - F.col("k")))
+    f = F.try_divide(F.try_divide(ssb, (F.col("k") - 1).cast("double")), F.try_divide(F.col("ssw"), (F.col("n") - F.col("k")).cast("double")))
     out = tot.select(
         F.col("k").cast("bigint").alias("k"), F.col("n").cast("bigint").alias("n"), f.alias("f"),
         (F.col("k") - 1).cast("bigint").alias("df_between"), (F.col("n") - F.col("k")).cast("bigint").alias("df_within"),
@@ -167,9 +173,9 @@ def kruskal(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> DataF
     ties = tie_term(value_positions(rows, value)).select("ties")
     one = one_row(stats, ties)
     n = F.col("n").cast("double")
-    h_raw = F.lit(12.0) / (n * (n + 1)) * F.col("_q") - F.lit(3.0) * (n + 1)
-    corr = F.lit(1.0) - F.col("ties") / (n * n * n - n)
-    h = F.when(corr > 0, h_raw / corr)
+    h_raw = F.try_divide(F.lit(12.0), n * (n + 1)) * F.col("_q") - F.lit(3.0) * (n + 1)
+    corr = F.lit(1.0) - F.try_divide(F.col("ties"), n * n * n - n)
+    h = F.when(corr > 0, F.try_divide(h_raw, corr))
     out = one.select(F.col("k").cast("bigint").alias("k"), F.col("n").cast("bigint").alias("n"), h.alias("h"), (F.col("k") - 1).cast("bigint").alias("df"))
     out = out.select("*", chi2_upper_p(F.col("h"), F.col("df").cast("double")).alias("p"))
     return out.select("*", (F.col("p") < alpha).alias("significant"))
