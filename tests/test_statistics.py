@@ -109,3 +109,26 @@ def test_pca_loadings_are_unit_and_sign_fixed(spark):
         assert comps[np.argmax(np.abs(comps[:, c])), c] > 0
     assert 0 <= ratios[1] <= ratios[0] <= 1
     assert ratios[0] > 0.6
+
+
+def test_histogram_matches_numpy(spark):
+    from verdant.plans.analytics import histogram_of
+
+    rng = np.random.default_rng(2)
+    vals = np.concatenate([rng.normal(size=500), [0.0, 0.0, 1.0]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    got = histogram_of(df, "v", 7).orderBy("bin").collect()
+    counts, edges = np.histogram(vals, bins=7)
+    assert [r["n_rows"] for r in got] == counts.tolist()
+    assert [r["lower"] for r in got] == pytest.approx(edges[:-1].tolist())
+    assert got[-1]["upper"] == pytest.approx(vals.max())
+
+
+def test_box_stats_whiskers(spark):
+    from verdant.plans.analytics import box_stats
+
+    vals = [1, 2, 3, 4, 5, 6, 7, 8, 100]
+    df = spark.createDataFrame([("r", float(v)) for v in vals], "g string, v double")
+    r = box_stats(df, "g", "v").first()
+    assert (r["q1"], r["median"], r["q3"]) == (3.0, 5.0, 7.0)
+    assert (r["whisker_low"], r["whisker_high"], r["min"], r["max"], r["n_rows"]) == (1.0, 8.0, 1.0, 100.0, 9)

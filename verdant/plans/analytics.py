@@ -513,3 +513,75 @@ def approx_distinct_people(spark: SparkSession, raw_dir: str, rsd: float = 0.01,
         est.country, F.coalesce(exact.exact, est.approx).cast("bigint").alias("n_people_approx"), est.n_rows
     )
     return out
+
+
+# --- distributions for charts -------------------------------------------------------------------
+
+
+def histogram_of(values: DataFrame, col: str, bins: int) -> DataFrame:
+    """Equal-width bins between the smallest and largest value; the last bin holds the maximum.
+
+    The range is a bounded summary read once; each value's bin is computed
+    in place and corrected at the edges so that lower <= v < upper holds
+    exactly for the printed bounds. Empty bins appear with 0 rows.
+    """
+    spark = values.sparkSession
+    r = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    lo, hi = r["lo"], r["hi"]
+    schema = "bin int, lower double, upper double, n_rows bigint"
+    if lo is None:
+        return spark.createDataFrame([], schema)
+    width = (hi - lo) / bins
+    edges = spark.range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("lower"),
+        F.when(F.col("id") == bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("id") * F.lit(width)).alias("upper"),
+    )
+    if width == 0:
+        counts = values.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(1).alias("bin"), "n_rows")
+    else:
+        raw = F.least(F.greatest(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(1)), F.lit(bins))
+        v = values.select(F.col(col).alias("v")).withColumn("b", raw)
+        low_of = F.lit(lo) + (F.col("b") - 1) * F.lit(width)
+        up_of = F.lit(lo) + F.col("b") * F.lit(width)
+        b = (
+            F.when((F.col("v") < low_of) & (F.col("b") > 1), F.col("b") - 1)
+            .when((F.col("v") >= up_of) & (F.col("b") < bins), F.col("b") + 1)
+            .otherwise(F.col("b"))
+        )
+        counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return edges.join(counts, "bin", "left").select(
+        "bin", "lower", "upper", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
+    )
+
+
+def co2_histogram(spark: SparkSession, raw_dir: str, bins: int = 80, log: bool = True) -> DataFrame:
+    """Equal-width histogram of product-row CO2, on a log1p scale by default."""
+    rows = products_with_co2(warehouse_for(spark, raw_dir))
+    v = rows.select((F.log1p("co2_kg") if log else F.col("co2_kg")).alias("v"))
+    return histogram_of(v, "v", bins)
+
+
+def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers (most extreme values inside k x IQR fences), min and max per group."""
+    q = quantile_columns(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=[group])
+    fences = q.select(
+        group, "q1", "median", "q3",
+        (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
+        (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"),
+    )
+    rows = df.select(group, value).where(F.col(value).isNotNull()).join(F.broadcast(fences), group)
+    g = rows.groupBy(group, "q1", "median", "q3").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.min(F.when(F.col(value) >= F.col("_lo"), F.col(value))).alias("whisker_low"),
+        F.max(F.when(F.col(value) <= F.col("_hi"), F.col(value))).alias("whisker_high"),
+    )
+    return g.select(group, "n_rows", "min", "whisker_low", "q1", "median", "q3", "whisker_high", "max")
+
+
+def box_stats_by_region(spark: SparkSession, raw_dir: str, since: int = 2000) -> DataFrame:
+    """Quartiles and whiskers of country-year CO2 per head per region since a year."""
+    p = eda_panel_of(warehouse_for(spark, raw_dir)).where(F.col("year") >= since)
+    return box_stats(p, "region", "co2_per_capita")
