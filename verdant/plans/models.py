@@ -109,14 +109,14 @@ def ridge(alpha: float, n_train: int, label_std: float) -> LinearRegression:
 def forest(trees: int = 120, depth: int = 14, min_leaf: int = 5, seed: int = SEED, subset: str = "all") -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=subset, maxBins=64, seed=seed,
+        featureSubsetStrategy=subset, maxBins=64, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 
 def boosted(rounds: int = 200, rate: float = 0.1, depth: int = 6, seed: int = SEED) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=rounds, stepSize=rate, maxDepth=depth,
-        subsamplingRate=0.8, featureSubsetStrategy="0.8", maxBins=64, seed=seed,
+        subsamplingRate=0.8, featureSubsetStrategy="0.8", maxBins=64, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 
