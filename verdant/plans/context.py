@@ -1,13 +1,15 @@
 """Per-session reuse of the warehouse built from one raw folder.
 
 Query jobs take `(spark, raw_dir)`. The first job of a session builds the
-warehouse tables and checkpoints them into the session's shared checkpoint
-folder (reliable storage, so a lost executor does not force a rebuild from
-raw); later jobs over the same unchanged folder reuse those tables.
+warehouse tables and writes them as Parquet into the session's shared
+checkpoint folder (reliable storage, so a lost executor does not force a
+rebuild from raw); later jobs over the same unchanged folder read those
+tables, with column pruning, pushed filters and year-partition pruning.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,7 @@ def warehouse_for(spark: SparkSession, raw_dir: str, materialise: bool = True) -
     with _lock:
         wh = _built.get(key)
         if wh is None:
-            wh = Warehouse(raw).checkpointed()
+            digest = hashlib.sha1("|".join(key).encode()).hexdigest()[:16]
+            wh = Warehouse(raw).materialised(f"{checkpoint_root(spark)}/session-warehouse-{digest}")
             _built[key] = wh
     return wh

@@ -155,6 +155,17 @@ def dim_year(spark: SparkSession, first: int = FIRST_YEAR, last: int = LAST_YEAR
     return years.select("year", decade.alias("decade"), F.concat(decade.cast("string"), F.lit("s")).alias("period"))
 
 
+def write_table(df: DataFrame, path: str, partition_by_year: bool = False) -> None:
+    """Replace the table at `path`. Year-partitioned tables are range-partitioned by
+    (year, country_id) first, so each task writes a few files sorted by country."""
+    if partition_by_year:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartitionByRange(n, "year", "country_id").sortWithinPartitions("year", "country_id")
+        out.write.mode("overwrite").partitionBy("year").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
 def number_rows(df: DataFrame, order: str, name: str) -> DataFrame:
     """Surrogate keys 1..n in `order` (code-point order for strings).
 
@@ -167,8 +178,8 @@ def number_rows(df: DataFrame, order: str, name: str) -> DataFrame:
 class Warehouse:
     """All warehouse tables of one raw folder, each a lazy DataFrame.
 
-    `checkpointed()` returns a copy whose tables are cut from their lineage
-    into the session's checkpoint folder, so many queries can reuse them.
+    `materialised(root)` returns a copy whose tables are written to and read
+    back from Parquet under `root`, so many queries can reuse them.
     """
 
     def __init__(self, raw: RawTables, tables: dict[str, DataFrame] | None = None):
@@ -410,12 +421,21 @@ class Warehouse:
         "fact_footprint",
     )
 
-    def checkpointed(self) -> "Warehouse":
-        """Reliable checkpoints of every table, in dependency order."""
+    # Tables written partitioned by year (and range-partitioned by country inside).
+    YEAR_PARTITIONED = ("fact_production", "fact_footprint")
+
+    def materialised(self, root: str) -> "Warehouse":
+        """Write every table as Parquet under `root` (dependency order) and read it back.
+
+        The written tables cut the lineage (a lost executor re-reads files
+        instead of recomputing from raw) and keep Parquet's column pruning,
+        filter pushdown and, for the facts, year-partition pruning.
+        """
+        root = root.rstrip("/")
         wh = Warehouse(self.raw)
         for name in self.MATERIALISED:
-            df = getattr(wh, name)
-            wh._given[name] = df.checkpoint(eager=True)
+            write_table(getattr(wh, name), f"{root}/{name}", name in self.YEAR_PARTITIONED)
+            wh._given[name] = self.spark.read.parquet(f"{root}/{name}")
         return wh
 
     @classmethod
