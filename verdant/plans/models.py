@@ -14,6 +14,7 @@ import json
 import math
 import random
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -188,11 +189,20 @@ def _train_and_save(spark: SparkSession, raw_dir: str, which: str) -> tuple[Data
     else:
         rows, numeric, categorical, key, final_protocol = country_rows(wh), COUNTRY_NUMERIC, COUNTRY_CATEGORICAL, ["name", "year"], "grouped"
     rows = rows.cache()
-    results, final = [], None
-    for protocol in ("random", "grouped"):
+
+    def run(protocol: str):
         split = split_random(rows, key) if protocol == "random" else split_grouped(rows, "group")
         split = split.cache()
-        r, fmodel = evaluate_protocol(split.where(~F.col("is_test")), split.where(F.col("is_test")), numeric, categorical)
+        return evaluate_protocol(split.where(~F.col("is_test")), split.where(F.col("is_test")), numeric, categorical)
+
+    # The two holdouts are independent: submit their Spark jobs side by side, since one
+    # level-by-level forest fit leaves most task slots idle between its short stages.
+    protocols = ("random", "grouped")
+    with ThreadPoolExecutor(max_workers=len(protocols)) as pool:
+        fitted = dict(zip(protocols, pool.map(run, protocols)))
+    results, final = [], None
+    for protocol in protocols:
+        r, fmodel = fitted[protocol]
         results += [(m, protocol, *rest) for m, *rest in r]
         if protocol == final_protocol or (final is None and fmodel is not None):
             final = fmodel if fmodel is not None else final
