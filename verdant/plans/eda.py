@@ -88,6 +88,8 @@ def ranked_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def spearman_matrix_of(df: DataFrame, cols: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
     cols = list(cols)
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna(subset=cols)
+    # every column's ranking reads these rows: write them once instead of rebuilding the joins per column
+    rows = rows.checkpoint(eager=True)
     ranked = ranked_columns(rows, cols)
     aggs = [F.count(F.lit(1)).alias("n")]
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
