@@ -43,6 +43,11 @@ FOREST = {"trees": 120, "depth": 14, "min_leaf": 5}
 # Inputs filled in when a product row to score lacks them.
 SCORING_DEFAULTS = {"gdp_per_head": 5000.0, "urban_pct": 50.0, "population": 50e6, "farmland_pct": 40.0}
 
+# Independent fits (folds, search candidates) submitted side by side: a level-by-level
+# forest fit leaves task slots idle between short stages. Kept small because each
+# concurrent fit holds its own cached training input.
+CONCURRENT_FITS = 3
+
 # Grid sampled by the forest search.
 TUNING_GRID = {"trees": [100, 200, 300], "depth": [12, 16, 20, 24], "min_leaf": [2, 5, 10]}
 
@@ -288,13 +293,19 @@ def cross_validate_models(spark: SparkSession, raw_dir: str, folds: int = 5) ->
     rows = product_rows(warehouse_for(spark, raw_dir))
     rows = rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(SEED), *[F.col(c) for c in PRODUCT_KEY]), F.lit(folds))).cache()
     n = rows.count()
-    scores = {"ridge": [], "random_forest": []}
-    for f in range(folds):
+
+    def fold_scores(f: int) -> dict:
         train, test = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
         st = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("s")).first()
+        got = {}
         for name, est in (("ridge", ridge(1.0, st["n"], st["s"])), ("random_forest", forest(**FOREST))):
             m = feature_pipeline(PRODUCT_NUMERIC, PRODUCT_CATEGORICAL, est).fit(train)
-            scores[name].append(_metrics_row(m.transform(test))["r2"])
+            got[name] = _metrics_row(m.transform(test))["r2"]
+        return got
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        per_fold = list(pool.map(fold_scores, range(folds)))
+    scores = {name: [fs[name] for fs in per_fold] for name in ("ridge", "random_forest")}
     out = []
     for name, vals in scores.items():
         vals = [v for v in vals if v is not None]
@@ -314,14 +325,19 @@ def tune_forest(spark: SparkSession, raw_dir: str, candidates: int = 8, folds: i
     test = split.where(F.col("is_test"))
     grid = [(t, d, m) for t in TUNING_GRID["trees"] for d in TUNING_GRID["depth"] for m in TUNING_GRID["min_leaf"]]
     picks = random.Random(SEED).sample(grid, min(candidates, len(grid)))
+
+    def fold_r2(task: tuple[int, int]):
+        (t, d, m), f = picks[task[0]], task[1]
+        model = feature_pipeline(PRODUCT_NUMERIC, PRODUCT_CATEGORICAL, forest(t, d, m)).fit(train.where(F.col("fold") != f))
+        return _metrics_row(model.transform(train.where(F.col("fold") == f)))["r2"]
+
+    tasks = [(c, f) for c in range(len(picks)) for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        r2 = dict(zip(tasks, pool.map(fold_r2, tasks)))
     results = []
-    for i, (t, d, m) in enumerate(picks, start=1):
-        r2s = []
-        for f in range(folds):
-            model = feature_pipeline(PRODUCT_NUMERIC, PRODUCT_CATEGORICAL, forest(t, d, m)).fit(train.where(F.col("fold") != f))
-            r2s.append(_metrics_row(model.transform(train.where(F.col("fold") == f)))["r2"])
-        valid = [v for v in r2s if v is not None]
-        results.append((i, t, d, m, sum(valid) / len(valid) if valid else None))
+    for c, (t, d, m) in enumerate(picks):
+        valid = [r2[(c, f)] for f in range(folds) if r2[(c, f)] is not None]
+        results.append((c + 1, t, d, m, sum(valid) / len(valid) if valid else None))
     best = max(results, key=lambda r: (r[4] if r[4] is not None else -math.inf, -r[0]))
     final = feature_pipeline(PRODUCT_NUMERIC, PRODUCT_CATEGORICAL, forest(best[1], best[2], best[3])).fit(train)
     final.write().overwrite().save(f"{model_dir(spark, raw_dir)}/tuned_product_model")
