@@ -8,10 +8,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.components import connected_components
+from verdant.llm.linking import crowded_buckets, link_buckets
 from verdant.llm.words import window_hashes, word_hashes
 
 BANDS, BAND_ROWS, BATCH = 25, 5, 32
@@ -146,54 +146,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _hub_pairs(members: DataFrame, order: Column) -> DataFrame:
-    """Each bucket's members paired with its hub, the largest by `order`, where their components differ."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct(order.alias("o"), "rep", "component")).alias("hub"))
-    return (
-        members.join(hubs, "bucket")
-        .where("component != hub.component")
-        .select(F.least("rep", "hub.rep").alias("a"), F.greatest("rep", "hub.rep").alias("b"))
-        .distinct()
-    )
-
-
-def _open_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members with their components so far, of the buckets that hold more than one component."""
-    placed = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-        "component", F.coalesce("component", "rep")
-    )
-    split = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    return placed.join(split.select("bucket"), "bucket")
-
-
-def _remaining_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different components among `members` that may reach the similarity; none that does is missing.
-
-    With all sets ordered from rare to common shingles, two similar sets share
-    one of their first few, at a place that leaves enough shingles after it.
-    Variants of one text that are too far apart share only common shingles,
-    too late in the order, so the join makes no row for them.
-    """
-    docs = members.select(F.col("rep").alias("id"), "component").distinct()
-    rows = docs.join(sets, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
-    common = rows.groupBy("s").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
-    own = Window.partitionBy("id")
-    placed = (
-        rows.join(common, "s")
-        .withColumn("place", F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("f", "s")))
-        .where(F.col("n") - F.col("place") + 1 >= F.floor(F.col("n") * similarity))
-        .select("s", "id", "component", "n", (F.col("n") - F.col("place") + 1).alias("left"))
-        .checkpoint()
-    )
-    x, y = placed.alias("x"), placed.alias("y")
-    enough = F.least("x.left", "y.left") + 0.001 >= (F.col("x.n") + F.col("y.n")) * (similarity / (1 + similarity))
-    return (
-        x.join(y, (F.col("x.s") == F.col("y.s")) & (F.col("x.component") < F.col("y.component")) & enough)
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-    )
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, miss: float = 1e-4) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text).
 
@@ -224,22 +176,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     width = 4 * BAND_ROWS
     keys = [F.xxhash64(F.lit(i), F.substring("signature", 1 + i * width, width)) for i in range(BANDS)]
     bands = signatures.select("rep", F.explode(F.array(*keys)).alias("bucket"))
-    crowded = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    bands = bands.join(crowded, "bucket").checkpoint()
+    bands = crowded_buckets(bands).checkpoint()
     sets = _shingles_of(bands, docs, words).checkpoint()
-    weight = bands.groupBy("rep").agg(F.sum("n").alias("weight"))
-    members = bands.join(weight, "rep").select("bucket", "rep", "weight").checkpoint()
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        return _confirmed(_likely(pairs, signatures, similarity, miss), sets, similarity).checkpoint()
-
-    links = linked(_hub_pairs(members.withColumn("component", F.col("rep")), F.col("weight")))
-    found = connected_components(links).checkpoint()
-    links = links.union(linked(_hub_pairs(_open_buckets(members, found), F.xxhash64("rep", "bucket"))))
-    found = connected_components(links).checkpoint()
-    rest = _remaining_pairs(_open_buckets(members, found), sets, similarity)
-    links = links.union(_confirmed(rest, sets, similarity))
-    found = connected_components(links).checkpoint()
+    found = link_buckets(
+        bands,
+        sets,
+        similarity,
+        lambda pairs: _confirmed(_likely(pairs, signatures, similarity, miss), sets, similarity),
+    )
 
     classed = classes.select("set_key", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
     classed = classed.select("set_key", F.coalesce("component", "rep").alias("component"))

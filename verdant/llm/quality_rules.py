@@ -74,12 +74,13 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("capitals"),
         F.regexp_count("text", F.lit("[0-9]")).alias("digits"),
         F.regexp_count("text", F.lit("[.,;:!?'\"()-]")).alias("punctuation"),
-        F.array(*(F.size(F.filter("found", lambda x, i=i: x == i)) for i in range(1, WORD_BINS + 1))).alias("common"),
+        F.array(*(F.size(F.array_remove("found", i)) for i in range(1, WORD_BINS + 1))).alias("others"),
+        F.size("found").alias("n_common"),
     )
 
 
 def quality_rules(
-    docs: DataFrame, min_words: int = 50, repeat_percent: int = 50, char_limit: float = 0.175, word_limit: float = 0.205, sure_words: int = 100
+    docs: DataFrame, min_words: int = 50, repeat_percent: int = 50, char_limit: float = 0.175, word_limit: float = 0.22, sure_words: int = 100
 ) -> DataFrame:
     """Counts, distances and the verdict for every row of `docs` (doc_id, text, lang).
 
@@ -98,11 +99,11 @@ def quality_rules(
     counts = text_counts(docs)
     letters = F.greatest(F.col("word_chars") - F.col("capitals") - F.col("digits") - F.col("punctuation") - F.col("n_symbols"), F.lit(0))
     classes = [letters, F.col("capitals"), F.col("digits"), F.col("n_chars") - F.col("word_chars"), F.col("punctuation"), F.col("n_symbols")]
-    rare = F.greatest(F.col("n_words") - F.aggregate("common", F.lit(0), lambda s, v: s + v), F.lit(0))
+    rare = F.col("n_words") - F.col("n_common")
     counts = counts.withColumns(
         {
             "chars": F.array(*(c.cast("double") for c in classes)),
-            "common": F.concat(F.array(rare.cast("double")), F.col("common").cast("array<double>")),
+            "common": F.concat(F.array(rare.cast("double")), F.transform("others", lambda x: (F.col("n_common") - x).cast("double"))),
         }
     ).checkpoint()
     # Each document weighs the same, so that a few long ones don't set the reference.
