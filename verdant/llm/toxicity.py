@@ -48,8 +48,11 @@ def encode(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         yield marked, edges + 2 * np.arange(len(edges)), words
 
 
-def kernel(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Sum of `table` over each word's gapped letter triples, over the word's own length in that space."""
+def kernel(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """Sum of `table` over each word's gapped letter triples, over the word's own length in that space.
+
+    `rows` gives each triple's row in the table, by default its own number.
+    """
     if len(bounds) < 2:
         return np.zeros((0, *table.shape[1:]))
     size = np.diff(bounds)
@@ -61,25 +64,33 @@ def kernel(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarr
         weight = DECAY ** (b - 2)
         norm += weight**2 * np.maximum(size - b, 0)
         n = max(len(codes) - b, 0)
-        value = table[high[:n] | middle[a : a + n] | codes[b : b + n]]
+        triple = high[:n] | middle[a : a + n] | codes[b : b + n]
+        value = table[triple if rows is None else rows[triple]]
         inside = (left[:n] > b) * np.float32(weight)
         total[:n] += value * (inside if value.ndim == 1 else inside[:, None])
     norm = np.sqrt(np.maximum(norm, 1)).reshape(-1, *[1] * (total.ndim - 1))
     return np.add.reduceat(total, bounds[:-1], axis=0) / norm
 
 
-def landmark_table(words: list[str]) -> np.ndarray:
-    """One column per landmark: its weight of each letter triple, over its length in that space."""
-    table = np.zeros((1 << 18, len(words)), dtype=np.float32)
+def landmark_table(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(table, rows): one column per landmark with its share of each letter triple, and each triple's row.
+
+    Only the triples of some landmark have a row of their own; row 0 is empty.
+    """
+    found: dict[tuple[int, int], float] = {}
     for j, word in enumerate(words):
         for codes, _, _ in encode(pa.array([word])):
             for a, b in PATTERNS:
-                at = np.arange(max(len(codes) - b, 0))
-                parts = codes[at], codes[at + a], codes[at + b]
-                triple = parts[0] << 12 | parts[1] << 6 | parts[2]
-                known = (parts[0] > 0) & (parts[1] > 0) & (parts[2] > 0)
-                np.add.at(table[:, j], triple[known], DECAY ** (b - 2))
-    return table / np.maximum(np.sqrt((table**2).sum(0)), 1e-9)
+                for i in range(len(codes) - b):
+                    triple = int(codes[i]) << 12 | int(codes[i + a]) << 6 | int(codes[i + b])
+                    found[triple, j] = found.get((triple, j), 0) + DECAY ** (b - 2)
+    rows = np.zeros(1 << 18, dtype=np.int32)
+    used = np.unique([triple for triple, _ in found]).astype(int)
+    rows[used] = np.arange(1, len(used) + 1)
+    table = np.zeros((len(used) + 1, len(words)), dtype=np.float32)
+    for (triple, j), value in found.items():
+        table[rows[triple], j] = value
+    return table / np.maximum(np.sqrt((table**2).sum(0)), 1e-9), rows
 
 
 def _evidence(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -165,10 +176,10 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> Toxic
     rank = (toxic - prior * (toxic + clean)) / np.sqrt(prior * (1 - prior) * (toxic + clean) + 1)
     order = np.argsort(-rank, kind="stable")
     common = np.argsort(-clean, kind="stable")[: LANDMARKS // 4]
-    landmarks = landmark_table([vocabulary[i] for i in np.unique(np.concatenate([order[: LANDMARKS - len(common)], common]))])
+    landmarks, rows = landmark_table([vocabulary[i] for i in np.unique(np.concatenate([order[: LANDMARKS - len(common)], common]))])
     values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(float))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
-    scores, table, offset = rank, landmarks[:, 0], 0.0
+    scores, table, offset = rank, landmarks[:, 0][rows], 0.0
     for _ in range(rounds):
         best = [at[np.argsort(-scores[at], kind="stable")[:3]] for at in members]
         bad = np.unique(np.concatenate([b for b, y in zip(best, labels) if y and len(b)] or [[0]])).astype(int)
@@ -176,22 +187,25 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> Toxic
         good = np.unique(np.concatenate([b for b, y in zip(best, labels) if not y] + [common])).astype(int)
         good = np.setdiff1d(good, bad)
         chosen = np.concatenate([bad, good])
-        x = np.concatenate([kernel(c, e, landmarks) for c, e, _ in encode(pa.array([vocabulary[i] for i in chosen]))]) @ whiten
+        parts = np.array_split(chosen, 1 + len(chosen) // 2000)
+        slices = (piece for part in parts for piece in encode(pa.array([vocabulary[i] for i in part])))
+        x = np.concatenate([kernel(codes, edges, landmarks, rows) for codes, edges, _ in slices]) @ whiten
         # A word weighs as much as the texts that contain it.
         weight = np.concatenate([toxic[bad], 1 + clean[good]])
         w, offset = _hinge(x, np.where(np.arange(len(chosen)) < len(bad), 1.0, -1.0), weight)
-        table = (landmarks @ (whiten @ w)).astype(np.float32)
+        table = (landmarks @ (whiten @ w)).astype(np.float32)[rows]
         scores = np.concatenate([kernel(c, e, table) for c, e, _ in encode(pa.array(vocabulary))]) + offset
     model = ToxicityModel(table, float(offset), np.zeros(4))
     model.weights = _logistic(model.evidence(pa.array(texts, pa.string())), labels)
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> ToxicityModel:
     """Fit on at most `max_documents` labelled rows of `docs`, chosen by a hash of doc_id."""
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id").where("text is not null")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).collect()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").where("text is not null").select("doc_id", "text", "toxic")
+    sample = sorted(rows.collect())
     return fit_toxicity([r["text"] for r in sample], np.array([r["toxic"] for r in sample]))
 
 
