@@ -72,16 +72,12 @@ def link_buckets(bands: DataFrame, sets: DataFrame, similarity: float, confirm:
 
     Each bucket first compares its members with one hub: the item that shares
     most buckets, which is the text that the others are variants of. A bucket of
-    n so makes n - 1 pairs. Buckets that still hold several components take
-    another hub each. What then remains apart goes through an exact join on rare
-    shingles, so no link is lost to the choice of hubs.
+    n so makes n - 1 pairs. Buckets that then hold several components go through
+    an exact join on rare shingles, so no link is lost to the choice of hubs.
     """
     weight = bands.groupBy("rep").agg(F.sum("n").alias("weight"))
     members = bands.join(weight, "rep").select("bucket", "rep", "weight").checkpoint()
     links = confirm(hub_pairs(members.withColumn("component", F.col("rep")), F.col("weight"))).checkpoint()
     found = connected_components(links).checkpoint()
-    second = hub_pairs(open_buckets(members, found), F.xxhash64("rep", "bucket"))
-    links = links.union(confirm(second).checkpoint())
-    found = connected_components(links).checkpoint()
     links = links.union(confirm(remaining_pairs(open_buckets(members, found), sets, similarity)))
     return connected_components(links).checkpoint()
