@@ -62,7 +62,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     A document's size is its number of words; null and empty texts have size 0
     and are never drawn for a partial copy. Null is a source of its own. Equal
     rows are drawn together. A source is never gathered in one task: its ranks
-    are summed in bins, and only the bin where the target falls is sorted.
+    are summed in bins, and only the bin where the target falls is sorted. Other
+    columns pass through, except those named like the four new ones.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     chance = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -106,14 +107,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         .checkpoint()
     )
     last = F.broadcast(last) if last.count() <= BROADCAST_SOURCES else last
-    sized = docs.withColumns({"size": size, "chance": chance})
+    sized = docs.select(F.struct(*docs.columns).alias("row"), "source", size.alias("size"), chance.alias("chance"))
+    made = ["size", "source_size", "target", "copies"]
     rank_bin = F.floor(F.col("rank") / (1 + F.col("rank")) * BINS)
     extra = F.coalesce((rank_bin < F.col("cut")) | ((rank_bin == F.col("cut")) & (F.col("rank") <= F.col("nearest"))), F.lit(False))
     return (
         ranked(sized)
         .join(last, F.col("source").eqNullSafe(F.col("drawn_from")), "left")
-        .select(*(F.col(f"d.{c}") for c in docs.columns if c not in ("size", "source_size", "target", "copies", "chance")),
-                "size", "source_size", "target", (F.col("whole") + extra.cast("int")).alias("copies"))
+        .select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in made), *made[:-1], (F.col("whole") + extra.cast("int")).alias("copies"))
     )
 
 
