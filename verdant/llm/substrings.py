@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +12,39 @@ from pyspark.sql import functions as F
 from verdant.llm.words import span_hashes, text_slices, window_hashes, word_hashes, word_spans
 
 MINIMISER_WORDS = 4
+# Slots of the table that remembers which minimisers occur twice: 16 MB as bits, at any corpus size.
+SLOTS, SLOT_PARTS = 1 << 27, 512
 
 
-def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the smallest hash among its short runs of words."""
-    runs = window_hashes(hashes, min(MINIMISER_WORDS, window))
-    low, width, span = runs, 1, window - min(MINIMISER_WORDS, window) + 1
+def _sliding(best: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """The minimum or maximum of every `span` neighbouring values."""
+    width = 1
     while width < span:
         step = min(width, span - width)
-        low = np.minimum(low[: len(low) - step], low[step:])
+        values = best(values[: len(values) - step], values[step:])
         width += step
-    return low
+    return values
+
+
+def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the smallest hash among its short runs of words."""
+    size = min(MINIMISER_WORDS, window)
+    return _sliding(np.minimum, window_hashes(hashes, size), window - size + 1)
+
+
+def _minimiser_places(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The minimiser of each place that is one for some window covering it."""
+    size = min(MINIMISER_WORDS, window)
+    short, span = window_hashes(hashes, size), window - size + 1
+    edge = np.zeros(span - 1, dtype=np.uint64)
+    highest = _sliding(np.maximum, np.concatenate([edge, _minimisers(hashes, window), edge]), span)
+    return short[short == highest]
 
 
-def packed_runs(texts: pa.Array, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
-    """(row, first word, minimiser, text) of each longest run of windows with one minimiser."""
+def packed_runs(
+    texts: pa.Array, window: int, wanted: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+    """(row, first word, minimiser, text) of each longest run of windows with one `wanted` minimiser."""
     for row, data, bounds in text_slices(texts):
         starts, ends, words = word_spans(data, bounds)
         if len(starts) < window:
@@ -38,18 +56,67 @@ def packed_runs(texts: pa.Array, window: int) -> Iterator[tuple[np.ndarray, np.n
         new[1:] = (low[1:] != low[:-1]) | ~whole[:-1]
         first = np.flatnonzero(new & whole)
         after = np.flatnonzero(np.append(new | ~whole, True))
+        first = first[wanted(low[first])]
         last = after[np.searchsorted(after, first, side="right")] - 1
         text = data.tobytes()
         packed = [text[a:b] for a, b in zip(starts[first].tolist(), ends[last + window - 1].tolist())]
         yield row + owner[first], first - words[owner[first]], low[first], packed
 
 
+def _slot(minimisers: np.ndarray) -> np.ndarray:
+    return (minimisers >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+
+
+def repeated_slots(docs: DataFrame, window: int) -> np.ndarray:
+    """Which slots hold minimisers from more than one place, as bits.
+
+    Equal windows have their minimiser at two places, so windows whose
+    minimiser is alone in its slot repeat nothing and need not travel.
+    """
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in text_slices(batch["text"]):
+                starts, ends, _ = word_spans(data, bounds)
+                if len(starts) < window:
+                    continue
+                places = _minimiser_places(span_hashes(data, starts, ends), window)
+                found, count = np.unique(_slot(places), return_counts=True)
+                per_part = SLOTS // SLOT_PARTS
+                ends_at = np.searchsorted(found // per_part, np.arange(SLOT_PARTS + 1))
+                parts = np.flatnonzero(np.diff(ends_at))
+                coded = (found % per_part * 2 + (count > 1)).astype(np.int32)
+                blobs = [coded[ends_at[p] : ends_at[p + 1]].tobytes() for p in parts]
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(blobs, pa.binary())], ["part", "slots"])
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, blob in zip(batch["part"].to_pylist(), batch["slots"].to_pylist()):
+                coded = np.frombuffer(blob, dtype=np.int32)
+                counts = seen.setdefault(part, np.zeros(SLOTS // SLOT_PARTS, dtype=np.uint8))
+                counts[coded // 2] = np.minimum(counts[coded // 2] + 1 + coded % 2, 2)
+        blobs = [np.packbits(counts > 1).tobytes() for counts in seen.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(blobs, pa.binary())], ["part", "slots"])
+
+    schema = "part int, slots binary"
+    table = np.zeros((SLOT_PARTS, SLOTS // SLOT_PARTS // 8), dtype=np.uint8)
+    for row in docs.select("text").mapInArrow(slots, schema).repartition("part").mapInArrow(bits, schema).toLocalIterator():
+        table[row["part"]] = np.frombuffer(row["slots"], dtype=np.uint8)
+    return table.reshape(-1)
+
+
 def _pack(docs: DataFrame, window: int) -> DataFrame:
     """(minimiser, doc_id, start, words) rows; consecutive windows with one minimiser share a row."""
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_slots(docs, window))
+
+    def wanted(minimisers: np.ndarray) -> np.ndarray:
+        slot = _slot(minimisers)
+        return (shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, starts, low, packed in packed_runs(batch["text"], window):
+            for rows, starts, low, packed in packed_runs(batch["text"], window, wanted):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(low.view(np.int64)), batch["doc_id"].take(pa.array(rows)), pa.array(starts), pa.array(packed, pa.binary()).cast(pa.string())],
                     ["minimiser", "doc_id", "start", "words"],
@@ -142,7 +209,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Windows go to the bucket of their minimiser, the smallest hash among their
     four-word runs. Neighbouring windows mostly share it and travel as one
-    string. Buckets are sorted, and the windows in them are told apart by
+    string. Runs whose minimiser occurs nowhere else are left out, by a first count
+    in a table of fixed size; what it cannot tell apart travels. Buckets are sorted, and the windows in them are told apart by
     minimiser and window hash, 128 bits together.
 
     The kept words are joined by one space. A null text has no words and comes
