@@ -102,7 +102,7 @@ def exact_quantiles(
             *keys, "p", F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"), (h - F.floor(h)).alias("_frac")
         )
         # targets has (groups x probs) rows: broadcast, and stream the distinct values past it
-        hit = pos.join(F.broadcast(targets), keys).where(inside_lo | inside_hi)
+        hit = pos.join(targets, keys).where(inside_lo | inside_hi)
     else:
         # one group: the target positions are a few numbers computed from n
         n = pos.agg(F.max("n")).first()[0] or 0

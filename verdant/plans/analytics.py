@@ -404,7 +404,8 @@ def sample_rows(df: DataFrame, key: list[str], n: int, seed: int = 42) -> DataFr
 def sample_footprint_rows(spark: SparkSession, raw_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """A fixed-size, seed-repeatable sample of footprint rows."""
     f = warehouse_for(spark, raw_dir).fact_footprint
-    return sample_rows(f, ["country_id", "year", "product_id"], n, seed)
+    columns = ["country_id", "year", "product_id", "quantity_kt", "quantity_kg", "co2_kg", "water_l", "land_m2"]
+    return sample_rows(f, columns[:3], n, seed).select(*columns)
 
 
 def star_rows(spark: SparkSession, raw_dir: str, positive_only: bool = False) -> DataFrame:
@@ -570,7 +571,7 @@ def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFram
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    rows = df.select(group, value).where(F.col(value).isNotNull()).join(F.broadcast(fences), group)
+    rows = df.select(group, value).where(F.col(value).isNotNull()).join(fences, group)
     g = rows.groupBy(group, "q1", "median", "q3").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(value).alias("min"),

@@ -22,7 +22,8 @@ _lock = threading.Lock()
 _built: dict[tuple[str, str, str], Warehouse] = {}
 
 
-def _fingerprint(spark: SparkSession, raw_dir: str) -> str:
+def input_state(spark: SparkSession, raw_dir: str) -> str:
+    """Changes whenever a raw table of the folder does."""
     return "|".join(file_fingerprint(spark, table_path(raw_dir, n)) for n in RAW_SOURCES)
 
 
@@ -36,7 +37,7 @@ def warehouse_for(spark: SparkSession, raw_dir: str, materialise: bool = True) -
     if not materialise:
         return Warehouse(raw)
     checkpoint_root(spark)
-    key = (spark.sparkContext.applicationId, raw.root, _fingerprint(spark, raw.root))
+    key = (spark.sparkContext.applicationId, raw.root, input_state(spark, raw.root))
     with _lock:
         wh = _built.get(key)
         if wh is None:

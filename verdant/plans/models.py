@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 
 from verdant.operators.features import feature_names, feature_pipeline
 from verdant.plans.analytics import country_year_panel_of, products_with_co2
-from verdant.plans.context import warehouse_for
+from verdant.plans.context import input_state, warehouse_for
 from verdant.plans.warehouse import Warehouse
-from verdant.session import checkpoint_root, path_exists
+from verdant.session import state_root, path_exists
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -61,17 +61,18 @@ def product_rows(wh: Warehouse) -> DataFrame:
     s = s.dropna(subset=PRODUCT_NUMERIC + PRODUCT_CATEGORICAL)
     return s.select(
         *PRODUCT_KEY, *[F.col(c).cast("double").alias(c) for c in PRODUCT_NUMERIC], *PRODUCT_CATEGORICAL,
-        F.log1p("co2_kg").alias("label"), F.col("country_id").cast("string").alias("group"),
+        F.log1p("co2_kg").alias("label"), F.coalesce("iso3", "name").alias("group"),
     )
 
 
 def country_rows(wh: Warehouse) -> DataFrame:
     """Model B rows: country-years with positive CO2 per head and complete socio values."""
-    p = country_year_panel_of(wh).where(F.col("co2_per_capita") > 0).dropna(subset=COUNTRY_NUMERIC)
+    codes = wh.dim_country.groupBy("name").agg(F.min("iso3").alias("_iso3"))
+    p = country_year_panel_of(wh).where(F.col("co2_per_capita") > 0).dropna(subset=COUNTRY_NUMERIC).join(codes, "name", "left")
     return p.select(
         "name", "year", *[F.col(c).cast("double").alias(c) for c in COUNTRY_NUMERIC],
         F.coalesce(F.col("region"), F.lit("(none)")).alias("region"),
-        F.log1p("co2_per_capita").alias("label"), F.col("name").alias("group"),
+        F.log1p("co2_per_capita").alias("label"), F.coalesce("_iso3", "name").alias("group"),
     )
 
 
@@ -183,8 +184,9 @@ _models: dict[tuple[str, str], PipelineModel] = {}
 
 
 def model_dir(spark: SparkSession, raw_dir: str) -> str:
-    digest = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/models-{digest}"
+    """Folder of the models fitted on the present content of `raw_dir`, kept across sessions."""
+    digest = hashlib.sha1(input_state(spark, raw_dir).encode()).hexdigest()[:12]
+    return f"{state_root(spark)}/models-{digest}"
 
 
 def _train_and_save(spark: SparkSession, raw_dir: str, which: str) -> tuple[DataFrame, PipelineModel]:

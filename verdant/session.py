@@ -44,6 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def state_root(spark: SparkSession) -> str:
+    """The shared folder for what outlives a session: models and the state of streams.
+
+    Spark gives every session its own checkpoint folder below `spark.checkpoint.dir`;
+    this is the named folder itself.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else checkpoint_root(spark)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set `fallback` when none is configured."""
     sc = spark.sparkContext
