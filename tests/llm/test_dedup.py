@@ -73,11 +73,7 @@ def test_pruning_keeps_likely_pairs():
     assert 0.4 * 128 < least[-1] < 0.8 * 128
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    rng = random.Random(8)
-    shared = [sentence(rng, n).split() for n in (25, 40)]
-    rows = [(i, " ".join(sentence(rng, 30).split() + shared[i % 2] + sentence(rng, 15).split())) for i in range(12)]
-    rows += [(20, "a b " * 60), (21, None), (22, ""), (23, "short text"), (24, "café " * 25)]
+def cut_by_hand(rows):
     seen, expected = set(), {}
     for i, text in rows:
         w = (text or "").split()
@@ -88,8 +84,31 @@ def test_repeated_passages_equal_brute_force(spark):
                 keep[k : k + 20] = [False] * 20
             seen.add(window)
         expected[i] = (len(w), keep.count(False), " ".join(x for x, k in zip(w, keep) if k))
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(8)
+    shared = [sentence(rng, n).split() for n in (20, 25, 40)]
+    rows = [(i, " ".join(sentence(rng, 30).split() + shared[i % 3] + sentence(rng, 15).split())) for i in range(12)]
+    rows += [(20, "a b " * 60), (21, None), (22, ""), (23, "short text"), (24, "café " * 25)]
+    # Two or three words only, so that most short runs repeat and hashes tie within a window.
+    rows += [(30 + i, sentence(rng, 150, 2 + i % 2)) for i in range(12)]
+    # A text cut at every word, so that copies meet all edges of a window.
+    long = sentence(rng, 60).split()
+    rows += [(50 + i, " ".join(long[i:])) for i in range(45)]
     got = remove_repeated_passages(spark.createDataFrame([(i, t, 1, "b") for i, t in rows], SCHEMA)).collect()
-    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == expected
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == cut_by_hand(rows)
+
+
+def test_repeated_rows_are_no_earlier_copies_of_themselves(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text, 1, "b"), (1, text, 1, "b"), (2, "x " + text, 1, "b")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 0), (1, 0), (2, 30)]
+    got = remove_repeated_passages(spark.createDataFrame([(None, text, 1, "b"), (None, text, 1, "b"), (3, text, 1, "b")], SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [(0, 0), (0, 0), (3, 30)]
+    assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def test_lines_keep_their_first_occurrence(spark):

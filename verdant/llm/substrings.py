@@ -2,127 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.words import span_hashes, text_slices, window_hashes, word_hashes, word_spans
+from verdant.llm.words import run_hashes, span_hashes, text_slices, window_hashes, word_hashes, word_spans
 
 MINIMISER_WORDS = 4
-# Slots of the table that remembers which minimisers occur twice: 16 MB as bits, at any corpus size.
-SLOTS, SLOT_PARTS = 1 << 27, 512
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
-def _sliding(best: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
-    """The minimum or maximum of every `span` neighbouring values."""
+def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
+    """The minimum of every `span` neighbouring values."""
     width = 1
     while width < span:
         step = min(width, span - width)
-        values = best(values[: len(values) - step], values[step:])
+        values = np.minimum(values[: len(values) - step], values[step:])
         width += step
     return values
 
 
-def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the smallest hash among its short runs of words."""
-    size = min(MINIMISER_WORDS, window)
-    return _sliding(np.minimum, window_hashes(hashes, size), window - size + 1)
-
-
-def _minimiser_places(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The minimiser of each place that is one for some window covering it."""
-    size = min(MINIMISER_WORDS, window)
-    short, span = window_hashes(hashes, size), window - size + 1
-    edge = np.zeros(span - 1, dtype=np.uint64)
-    highest = _sliding(np.maximum, np.concatenate([edge, _minimisers(hashes, window), edge]), span)
-    return short[short == highest]
+class Windows:
+    """The windows of one slice of texts, in stretches that share a minimiser and a context.
 
+    A window's minimiser is the smallest hash among its short runs of words, the
+    first of equal ones. Its context is the part of it that all windows share
+    which have that minimiser in the same half: 12 or 13 of 20 words. Equal
+    windows so have equal contexts.
+    """
 
-def packed_runs(
-    texts: pa.Array, window: int, wanted: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
-    """(row, first word, minimiser, text) of each longest run of windows with one `wanted` minimiser."""
-    for row, data, bounds in text_slices(texts):
-        starts, ends, words = word_spans(data, bounds)
-        if len(starts) < window:
-            continue
-        low = _minimisers(span_hashes(data, starts, ends), window)
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, window: int):
+        self.starts, self.ends, words = word_spans(data, bounds)
+        self.hashes = span_hashes(data, self.starts, self.ends)
+        self.size = min(MINIMISER_WORDS, window)
+        self.half = (window - self.size + 1) // 2
+        self.window = window
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(words))
-        whole = owner[: len(low)] == owner[window - 1 :]
-        new = np.ones(len(low), dtype=bool)
-        new[1:] = (low[1:] != low[:-1]) | ~whole[:-1]
-        first = np.flatnonzero(new & whole)
-        after = np.flatnonzero(np.append(new | ~whole, True))
-        first = first[wanted(low[first])]
-        last = after[np.searchsorted(after, first, side="right")] - 1
-        text = data.tobytes()
-        packed = [text[a:b] for a, b in zip(starts[first].tolist(), ends[last + window - 1].tolist())]
-        yield row + owner[first], first - words[owner[first]], low[first], packed
-
-
-def _slot(minimisers: np.ndarray) -> np.ndarray:
-    return (minimisers >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
-
-
-def repeated_slots(docs: DataFrame, window: int) -> np.ndarray:
-    """Which slots hold minimisers from more than one place, as bits.
+        n = max(len(owner) - window + 1, 0)
+        self.at = np.flatnonzero(owner[:n] == owner[len(owner) - n :])
+        short = window_hashes(self.hashes, self.size)
+        ranked = (short & _HIGH) | np.arange(len(short), dtype=np.uint64)
+        low = _sliding_min(ranked, window - self.size + 1) if n else ranked
+        place = (low[self.at] & ~_HIGH).astype(np.int64)
+        late = place - self.at > self.half
+        code = place * 2 + late
+        self.first = np.flatnonzero(np.append(True, code[1:] != code[:-1])) if len(code) else np.zeros(0, dtype=np.int64)
+        self.last = np.append(self.first[1:], len(code))[: len(self.first)] - 1
+        self.place, self.late = place[self.first], late[self.first]
+        self.row = owner[self.at[self.first]]
+        self.offset = words[self.row]
+        self.minimiser = short[self.place]
+        self.mark = (self.place - self.offset) * 2 + self.late
+
+    def contexts(self) -> np.ndarray:
+        """The hash of each stretch's context."""
+        ahead = run_hashes(self.hashes, self.place[~self.late], self.window - self.half)
+        back = run_hashes(self.hashes, self.place[self.late] - self.half - 1, self.size + self.half + 1)
+        out = np.zeros(len(self.place), dtype=np.uint64)
+        out[~self.late], out[self.late] = ahead, back
+        return out
+
+
+def repeated_contexts(docs: DataFrame, window: int) -> DataFrame:
+    """(marked_id, marks): where each document has contexts that occur more than once in `docs`."""
 
-    Equal windows have their minimiser at two places, so windows whose
-    minimiser is alone in its slot repeat nothing and need not travel.
-    """
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, bounds in text_slices(batch["text"]):
-                starts, ends, _ = word_spans(data, bounds)
-                if len(starts) < window:
-                    continue
-                places = _minimiser_places(span_hashes(data, starts, ends), window)
-                found, count = np.unique(_slot(places), return_counts=True)
-                per_part = SLOTS // SLOT_PARTS
-                ends_at = np.searchsorted(found // per_part, np.arange(SLOT_PARTS + 1))
-                parts = np.flatnonzero(np.diff(ends_at))
-                coded = (found % per_part * 2 + (count > 1)).astype(np.int32)
-                blobs = [coded[ends_at[p] : ends_at[p + 1]].tobytes() for p in parts]
-                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(blobs, pa.binary())], ["part", "slots"])
-
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, blob in zip(batch["part"].to_pylist(), batch["slots"].to_pylist()):
-                coded = np.frombuffer(blob, dtype=np.int32)
-                counts = seen.setdefault(part, np.zeros(SLOTS // SLOT_PARTS, dtype=np.uint8))
-                counts[coded // 2] = np.minimum(counts[coded // 2] + 1 + coded % 2, 2)
-        blobs = [np.packbits(counts > 1).tobytes() for counts in seen.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(blobs, pa.binary())], ["part", "slots"])
+            for row, data, bounds in text_slices(batch["text"]):
+                found = Windows(data, bounds, window)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.contexts().view(np.int64)), batch["doc_id"].take(pa.array(row + found.row)), pa.array(found.mark)],
+                    ["context", "doc_id", "mark"],
+                )
 
-    schema = "part int, slots binary"
-    table = np.zeros((SLOT_PARTS, SLOTS // SLOT_PARTS // 8), dtype=np.uint8)
-    for row in docs.select("text").mapInArrow(slots, schema).repartition("part").mapInArrow(bits, schema).toLocalIterator():
-        table[row["part"]] = np.frombuffer(row["slots"], dtype=np.uint8)
-    return table.reshape(-1)
+    contexts = docs.select("doc_id", "text").mapInArrow(run, "context bigint, doc_id bigint, mark bigint")
+    repeated = contexts.groupBy("context").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marks = contexts.join(repeated, "context", "left_semi").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    return marks.withColumnRenamed("doc_id", "marked_id")
 
 
 def _pack(docs: DataFrame, window: int) -> DataFrame:
     """(minimiser, doc_id, start, words) rows; consecutive windows with one minimiser share a row."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_slots(docs, window))
-
-    def wanted(minimisers: np.ndarray) -> np.ndarray:
-        slot = _slot(minimisers)
-        return (shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, starts, low, packed in packed_runs(batch["text"], window, wanted):
+            marked = batch["marks"]
+            mark_row, mark = marked.value_parent_indices().to_numpy(), marked.flatten().to_numpy()
+            for row, data, bounds in text_slices(batch["text"]):
+                w = Windows(data, bounds, window)
+                here = (mark_row >= row) & (mark_row < row + len(bounds) - 1)
+                hit = np.isin((w.row << 40) | w.mark, ((mark_row[here] - row) << 40) | mark[here])
+                more = np.zeros(len(hit) + 1, dtype=bool)
+                more[1:-1] = hit[1:] & hit[:-1] & (w.place[1:] == w.place[:-1])
+                head, tail = hit & ~more[:-1], hit & ~more[1:]
+                first, last = w.at[w.first[head]], w.at[w.last[tail]]
+                text = data.tobytes()
+                packed = [text[a:b] for a, b in zip(w.starts[first].tolist(), w.ends[last + window - 1].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(low.view(np.int64)), batch["doc_id"].take(pa.array(rows)), pa.array(starts), pa.array(packed, pa.binary()).cast(pa.string())],
+                    [
+                        pa.array(w.minimiser[head].view(np.int64)),
+                        batch["doc_id"].take(pa.array(row + w.row[head])),
+                        pa.array(first - w.offset[head]),
+                        pa.array(packed, pa.binary()).cast(pa.string()),
+                    ],
                     ["minimiser", "doc_id", "start", "words"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "minimiser bigint, doc_id bigint, start bigint, words string")
+    marks = repeated_contexts(docs, window)
+    marked = docs.join(marks, docs["doc_id"].eqNullSafe(marks["marked_id"])).select("doc_id", "text", "marks")
+    return marked.mapInArrow(run, "minimiser bigint, doc_id bigint, start bigint, words string")
 
 
 def _repeats(packed: DataFrame, window: int) -> DataFrame:
@@ -136,7 +127,8 @@ def _repeats(packed: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, seen = None, np.zeros(0, dtype=np.uint64)
         for batch in batches:
-            keys, docs, starts = (batch[c].to_numpy() for c in ("minimiser", "doc_id", "start"))
+            # Rows without doc_id come first; a range under the smallest number cuts nothing.
+            keys, docs, starts = (batch[c].fill_null(-(2**63)).to_numpy() for c in ("minimiser", "doc_id", "start"))
             for row, hashes, bounds in word_hashes(batch["words"]):
                 n = len(bounds) - 1
                 wins = window_hashes(hashes, window)
@@ -165,7 +157,8 @@ def _repeats(packed: DataFrame, window: int) -> DataFrame:
                         ["doc_id", "start", "end"],
                     )
 
-    ordered = packed.repartition("minimiser").sortWithinPartitions("minimiser", "doc_id", "start")
+    # A repeated row is no earlier copy of itself, so it counts once.
+    ordered = packed.repartition("minimiser").dropDuplicates().sortWithinPartitions("minimiser", "doc_id", "start")
     return ordered.mapInArrow(run, "doc_id bigint, start bigint, end bigint")
 
 
@@ -209,9 +202,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Windows go to the bucket of their minimiser, the smallest hash among their
     four-word runs. Neighbouring windows mostly share it and travel as one
-    string. Runs whose minimiser occurs nowhere else are left out, by a first count
-    in a table of fixed size; what it cannot tell apart travels. Buckets are sorted, and the windows in them are told apart by
-    minimiser and window hash, 128 bits together.
+    string. Only windows whose context, the middle dozen words or so, occurs
+    more than once in the corpus travel. Buckets are sorted, and the windows in
+    them are told apart by minimiser and window hash, 128 bits together.
 
     The kept words are joined by one space. A null text has no words and comes
     back empty. Texts shorter than the window are never cut. Rows without
