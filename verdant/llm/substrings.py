@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.words import run_hashes, span_hashes, text_slices, window_hashes, word_hashes, word_spans
+from verdant.llm.words import span_hashes, text_slices, window_hashes, word_hashes, word_spans
 
-MINIMISER_WORDS = 4
+MINIMISER_WORDS = 8
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -25,95 +25,77 @@ def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
     return values
 
 
-class Windows:
-    """The windows of one slice of texts, in stretches that share a minimiser and a context.
+class Stretches:
+    """The longest runs of windows with one minimiser in a slice of texts.
 
-    A window's minimiser is the smallest hash among its short runs of words, the
-    first of equal ones. Its context is the part of it that all windows share
-    which have that minimiser in the same half: 12 or 13 of 20 words. Equal
-    windows so have equal contexts.
+    A window's minimiser is the smallest hash among its runs of eight words, the
+    first of equal ones. Fields hold one value a stretch: its `row`, its `first`
+    and `last` window as word numbers of the slice, the number `offset` of its
+    text's first word, and its `minimiser`, which starts at word `place` of the text.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, window: int):
         self.starts, self.ends, words = word_spans(data, bounds)
-        self.hashes = span_hashes(data, self.starts, self.ends)
-        self.size = min(MINIMISER_WORDS, window)
-        self.half = (window - self.size + 1) // 2
-        self.window = window
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(words))
         n = max(len(owner) - window + 1, 0)
-        self.at = np.flatnonzero(owner[:n] == owner[len(owner) - n :])
-        short = window_hashes(self.hashes, self.size)
+        whole = np.flatnonzero(owner[:n] == owner[len(owner) - n :])
+        size = min(MINIMISER_WORDS, window)
+        short = window_hashes(span_hashes(data, self.starts, self.ends), size)
         ranked = (short & _HIGH) | np.arange(len(short), dtype=np.uint64)
-        low = _sliding_min(ranked, window - self.size + 1) if n else ranked
-        place = (low[self.at] & ~_HIGH).astype(np.int64)
-        late = place - self.at > self.half
-        code = place * 2 + late
-        self.first = np.flatnonzero(np.append(True, code[1:] != code[:-1])) if len(code) else np.zeros(0, dtype=np.int64)
-        self.last = np.append(self.first[1:], len(code))[: len(self.first)] - 1
-        self.place, self.late = place[self.first], late[self.first]
-        self.row = owner[self.at[self.first]]
+        place = (_sliding_min(ranked, window - size + 1)[whole] & ~_HIGH).astype(np.int64) if n else whole
+        begin = np.flatnonzero(np.diff(place, prepend=-1))
+        self.first, self.last = whole[begin], whole[np.append(begin[1:], len(whole))[: len(begin)] - 1]
+        self.row = owner[self.first]
         self.offset = words[self.row]
-        self.minimiser = short[self.place]
-        self.mark = (self.place - self.offset) * 2 + self.late
+        self.minimiser = short[place[begin]].view(np.int64)
+        self.place = place[begin] - self.offset
 
-    def contexts(self) -> np.ndarray:
-        """The hash of each stretch's context."""
-        ahead = run_hashes(self.hashes, self.place[~self.late], self.window - self.half)
-        back = run_hashes(self.hashes, self.place[self.late] - self.half - 1, self.size + self.half + 1)
-        out = np.zeros(len(self.place), dtype=np.uint64)
-        out[~self.late], out[self.late] = ahead, back
-        return out
 
-
-def repeated_contexts(docs: DataFrame, window: int) -> DataFrame:
-    """(marked_id, marks): where each document has contexts that occur more than once in `docs`."""
+def repeated_minimisers(docs: DataFrame, window: int) -> DataFrame:
+    """(marked_id, places): where each document has minimisers that occur more than once in `docs`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in text_slices(batch["text"]):
-                found = Windows(data, bounds, window)
+                s = Stretches(data, bounds, window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.contexts().view(np.int64)), batch["doc_id"].take(pa.array(row + found.row)), pa.array(found.mark)],
-                    ["context", "doc_id", "mark"],
+                    [pa.array(s.minimiser), batch["doc_id"].take(pa.array(row + s.row)), pa.array(s.place, pa.int32())],
+                    ["minimiser", "marked_id", "place"],
                 )
 
-    contexts = docs.select("doc_id", "text").mapInArrow(run, "context bigint, doc_id bigint, mark bigint")
-    repeated = contexts.groupBy("context").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    marks = contexts.join(repeated, "context", "left_semi").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    return marks.withColumnRenamed("doc_id", "marked_id")
+    found = docs.mapInArrow(run, "minimiser bigint, marked_id bigint, place int")
+    repeated = found.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return found.join(repeated, "minimiser", "left_semi").groupBy("marked_id").agg(F.collect_set("place").alias("places"))
 
 
 def _pack(docs: DataFrame, window: int) -> DataFrame:
-    """(minimiser, doc_id, start, words) rows; consecutive windows with one minimiser share a row."""
+    """(minimiser, doc_id, start, words) rows; consecutive windows with one repeated minimiser share a row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked = batch["marks"]
-            mark_row, mark = marked.value_parent_indices().to_numpy(), marked.flatten().to_numpy()
+            listed = batch["places"]
+            at_row, at = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy().astype(np.int64)
+            nameless = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
             for row, data, bounds in text_slices(batch["text"]):
-                w = Windows(data, bounds, window)
-                here = (mark_row >= row) & (mark_row < row + len(bounds) - 1)
-                hit = np.isin((w.row << 40) | w.mark, ((mark_row[here] - row) << 40) | mark[here])
-                more = np.zeros(len(hit) + 1, dtype=bool)
-                more[1:-1] = hit[1:] & hit[:-1] & (w.place[1:] == w.place[:-1])
-                head, tail = hit & ~more[:-1], hit & ~more[1:]
-                first, last = w.at[w.first[head]], w.at[w.last[tail]]
+                s = Stretches(data, bounds, window)
+                here = (at_row >= row) & (at_row < row + len(bounds) - 1)
+                travels = np.isin((s.row << 32) | s.place, ((at_row[here] - row) << 32) | at[here]) | nameless[row + s.row]
+                first, last = s.first[travels], s.last[travels]
                 text = data.tobytes()
-                packed = [text[a:b] for a, b in zip(w.starts[first].tolist(), w.ends[last + window - 1].tolist())]
+                packed = [text[a:b] for a, b in zip(s.starts[first].tolist(), s.ends[last + window - 1].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(w.minimiser[head].view(np.int64)),
-                        batch["doc_id"].take(pa.array(row + w.row[head])),
-                        pa.array(first - w.offset[head]),
+                        pa.array(s.minimiser[travels]),
+                        batch["doc_id"].take(pa.array(row + s.row[travels])),
+                        pa.array(first - s.offset[travels]),
                         pa.array(packed, pa.binary()).cast(pa.string()),
                     ],
                     ["minimiser", "doc_id", "start", "words"],
                 )
 
-    marks = repeated_contexts(docs, window)
-    marked = docs.join(marks, docs["doc_id"].eqNullSafe(marks["marked_id"])).select("doc_id", "text", "marks")
-    return marked.mapInArrow(run, "minimiser bigint, doc_id bigint, start bigint, words string")
+    # An outer join, as in `_cut`, so that Spark shuffles the texts once for both.
+    marked = docs.join(repeated_minimisers(docs, window), F.col("doc_id") == F.col("marked_id"), "left")
+    return marked.select("doc_id", "text", "places").mapInArrow(run, "minimiser bigint, doc_id bigint, start bigint, words string")
 
 
 def _repeats(packed: DataFrame, window: int) -> DataFrame:
@@ -183,10 +165,9 @@ def _cut(docs: DataFrame, ranges: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "text"],
             )
 
-    cuts = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    cuts = ranges.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     return (
-        docs.select("doc_id", "text")
-        .join(cuts, "doc_id", "left")
+        docs.join(cuts, F.col("doc_id") == F.col("cut_id"), "left")
         .select("doc_id", "text", "cuts")
         .mapInArrow(run, "doc_id bigint, n_words bigint, n_removed bigint, text string")
     )
@@ -201,10 +182,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     the input texts, so a passage loses all its copies but the first.
 
     Windows go to the bucket of their minimiser, the smallest hash among their
-    four-word runs. Neighbouring windows mostly share it and travel as one
-    string. Only windows whose context, the middle dozen words or so, occurs
-    more than once in the corpus travel. Buckets are sorted, and the windows in
-    them are told apart by minimiser and window hash, 128 bits together.
+    runs of eight words. Neighbouring windows mostly share it and travel as one
+    string. Equal windows have equal minimisers, so only those whose minimiser
+    occurs more than once in the corpus travel. Buckets are sorted, and the
+    windows in them are told apart by minimiser and window hash, 128 bits together.
 
     The kept words are joined by one space. A null text has no words and comes
     back empty. Texts shorter than the window are never cut. Rows without
@@ -212,8 +193,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     doc_id lose the same word places. Extra columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ranges = _repeats(_pack(docs, window), window).checkpoint()
-    return _cut(docs, ranges)
+    return _cut(docs, _repeats(_pack(docs, window), window))
 
 
 def corpus_passages(spark, sf_dir: str) -> DataFrame:

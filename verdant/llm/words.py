@@ -107,11 +107,3 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out += words[k : k + n] * _FACTORS[k]
     return mix(out)
-
-
-def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the `size` consecutive words from each of `starts`."""
-    out = np.zeros(len(starts), dtype=np.uint64)
-    for k in range(size):
-        out += words[starts + k] * _FACTORS[k]
-    return mix(out)
