@@ -106,15 +106,15 @@ def exact_quantiles(
     else:
         # one group: the target positions are a few numbers computed from n
         n = pos.agg(F.max("n")).first()[0] or 0
-        hit = None
+        wanted = []
         for p in probs:
             h = (n - 1) * float(p)
             lo, hi = int(np.floor(h)), int(np.ceil(h))
-            part = pos.select(
-                *keys, value, "cnt", "before", F.lit(float(p)).alias("p"), F.lit(lo).alias("_lo"),
-                F.lit(hi).alias("_hi"), F.lit(h - lo).alias("_frac"),
-            ).where(inside_lo | inside_hi)
-            hit = part if hit is None else hit.unionByName(part)
+            wanted.append(F.struct(F.lit(float(p)).alias("p"), F.lit(lo).alias("_lo"), F.lit(hi).alias("_hi"), F.lit(h - lo).alias("_frac")))
+        # One pass over the positions looks up all quantiles.
+        end = F.col("before") + F.col("cnt")
+        here = F.filter(F.array(*wanted), lambda t: (t["_hi"] >= F.col("before")) & (t["_lo"] < end))
+        hit = pos.select(*keys, value, "cnt", "before", F.inline(here)).where(inside_lo | inside_hi)
     lo_v = F.max(F.when(inside_lo, F.col(value)))
     hi_v = F.max(F.when(inside_hi, F.col(value)))
     q = hit.groupBy(*keys, "p").agg(lo_v.alias("_lv"), hi_v.alias("_hv"), F.first("_frac").alias("_frac"))

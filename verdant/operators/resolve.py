@@ -3,13 +3,13 @@
 All stages work on the distinct names only and join the answer back, the way
 a data team would resolve a dimension: equality stages are equi-joins, the
 containment stage joins generated substrings against registry keys (exact,
-no pairwise comparison), and fuzzy matching scores each name against a
-size-checked candidate list inside Arrow batches.
+no pairwise comparison), and fuzzy matching compares blocks of names with
+blocks of candidates inside Arrow batches.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.functions.text import folded, name_key, similarity, token_sorted_py
-from verdant.session import bounded_count
 
 
 def override_stage(names: DataFrame, overrides: DataFrame, name: str = "area") -> DataFrame:
@@ -134,89 +133,53 @@ _MATCH_SCHEMA = T.StructType(
     ]
 )
 
-# Candidate lists up to this size are shipped to every task; larger ones are
-# matched with a length-band join instead.
-MAX_CANDIDATES = 50_000
-
-# Lowest score that can ever be reported; candidates too short or too long to
-# reach it are never compared.
-MIN_REPORTED_SCORE = 55.0
-
-
-def _best_in_batches(candidates: list[str]):
-    prepared = [(c, token_sorted_py(c)) for c in sorted(candidates)]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            names, cands, scores = [], [], []
-            for nm in pdf["_name"]:
-                best_c, best_s = None, -1.0
-                sn = token_sorted_py(nm)
-                for c, sc in prepared:
-                    total = len(sn) + len(sc)
-                    if total == 0 or 200.0 * min(len(sn), len(sc)) / total <= best_s:
+# Names and candidates are compared in blocks of about this many each.
+BLOCK = 500
+
+
+def _best_in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The best candidate of each block for each name of each block; ties go to the smallest."""
+    for pdf in batches:
+        rows = []
+        for names, candidates in zip(pdf["_names"], pdf["_candidates"]):
+            prepared = [(c, len(t), Counter(t)) for c in sorted(candidates) for t in [token_sorted_py(c)]]
+            for name in names:
+                key = token_sorted_py(name)
+                letters, best, score = Counter(key), None, -1.0
+                for c, length, other in prepared:
+                    total = len(key) + length
+                    # No common subsequence is longer than the letters that both have.
+                    if total == 0 or 200.0 * (letters & other).total() / total <= score:
                         continue
-                    s = similarity(nm, c)
-                    if s > best_s:
-                        best_c, best_s = c, s
-                names.append(nm)
-                cands.append(best_c)
-                scores.append(best_s if best_c is not None else None)
-            yield pd.DataFrame({"_name": names, "_candidate": cands, "_score": scores})
+                    s = similarity(name, c)
+                    if s > score:
+                        best, score = c, s
+                if best is not None:
+                    rows.append((name, best, score))
+        yield pd.DataFrame(rows, columns=["_name", "_candidate", "_score"])
 
-    return run
 
-
-@F.pandas_udf(T.DoubleType())
-def similarity_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Token-sorted LCS similarity of two string columns, Arrow-batched."""
-    return pd.Series([similarity(x, y) if x is not None and y is not None else None for x, y in zip(a, b)])
+def _blocks(values: DataFrame, column: str, out: str) -> DataFrame:
+    n = values.count() // BLOCK + 1
+    return values.groupBy(F.pmod(F.xxhash64(column), F.lit(n)).alias("_b")).agg(F.collect_list(column).alias(out)).select(out)
 
 
 def fuzzy_best_match(names: DataFrame, name: str, candidates: DataFrame, candidate: str) -> DataFrame:
     """Best candidate per distinct name by token-sorted LCS similarity.
 
-    Returns (name, candidate, score); ties go to the smallest candidate. A
-    candidate list within MAX_CANDIDATES is shipped to each task and scored
-    there, pruned by the length bound 200*min(len)/(len a + len b); a longer
-    list is matched through an equi-join on length bands that keeps every
-    candidate able to reach MIN_REPORTED_SCORE, then the best is kept per name.
+    Returns (name, candidate, score); ties go to the smallest candidate, and
+    both are null when there is no candidate. Each block of names meets each
+    block of candidates, and pairs whose letters cannot beat the best score so
+    far are not compared.
     """
     distinct_names = names.select(F.col(name).alias("_name")).where(F.col("_name").isNotNull()).distinct()
     cand = candidates.select(F.col(candidate).alias("_candidate")).where(F.col("_candidate").isNotNull()).distinct()
-    if bounded_count(cand, MAX_CANDIDATES) <= MAX_CANDIDATES:
-        cand_list = [r["_candidate"] for r in cand.collect()]
-        best = distinct_names.mapInPandas(_best_in_batches(cand_list), _MATCH_SCHEMA)
-    else:
-        best = _band_match(distinct_names, cand)
-    return best.select(
-        F.col("_name").alias(name), F.col("_candidate").alias(candidate), F.col("_score").alias("score")
-    )
-
-
-def _band_match(names: DataFrame, cand: DataFrame) -> DataFrame:
-    # ratio r = 200/MIN - 1 bounds the longer length by r times the shorter one
-    ratio = 200.0 / MIN_REPORTED_SCORE - 1.0
-    log_r = math.log(ratio)
-
-    def bucket(col):
-        return F.floor(F.log(F.greatest(F.length(col), F.lit(1)).cast("double")) / F.lit(log_r))
-
-    n = names.withColumn("_sn", F.array_join(F.array_sort(F.filter(F.split("_name", r"\s+"), lambda t: t != "")), " "))
-    n = n.withColumn("_b", bucket(F.col("_sn")))
-    c = cand.withColumn("_sc", F.array_join(F.array_sort(F.filter(F.split("_candidate", r"\s+"), lambda t: t != "")), " "))
-    c = c.withColumn("_b0", bucket(F.col("_sc"))).withColumn(
-        "_b", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1))
-    )
-    pairs = n.join(c, "_b").where(
-        F.greatest(F.length("_sn"), F.length("_sc")) <= F.lit(ratio) * F.greatest(F.least(F.length("_sn"), F.length("_sc")), F.lit(1))
-    )
-    scored = pairs.select("_name", "_candidate", similarity_udf("_name", "_candidate").alias("_score"))
-    best = scored.groupBy("_name").agg(
-        F.min(F.struct((-F.col("_score")).alias("neg_score"), F.col("_candidate"))).alias("_b")
-    )
-    return names.join(
-        best.select("_name", F.col("_b._candidate").alias("_candidate"), (-F.col("_b.neg_score")).alias("_score")),
-        "_name",
-        "left",
+    blocks = _blocks(distinct_names, "_name", "_names").crossJoin(_blocks(cand, "_candidate", "_candidates"))
+    best = (
+        blocks.mapInPandas(_best_in_blocks, _MATCH_SCHEMA)
+        .groupBy("_name")
+        .agg(F.min(F.struct((-F.col("_score")).alias("neg_score"), F.col("_candidate"))).alias("_b"))
+    )
+    return distinct_names.join(best, "_name", "left").select(
+        F.col("_name").alias(name), F.col("_b._candidate").alias(candidate), (-F.col("_b.neg_score")).alias("score")
     )
