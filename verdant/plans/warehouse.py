@@ -31,6 +31,7 @@ from verdant.operators.reshape import (
     unpivot_years,
 )
 from verdant.operators.resolve import fuzzy_best_match, match_normalized, resolve_cascade
+from verdant.session import path_exists
 from verdant.sources.pages import (
     INDICATOR_COLUMNS,
     flatten_country_list,
@@ -443,3 +444,20 @@ class Warehouse:
         """A warehouse over tables written by `build_warehouse` under `root`."""
         tables = {n: raw.spark.read.parquet(f"{root.rstrip('/')}/{n}") for n in WAREHOUSE_TABLES}
         return cls(raw, tables)
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters (`where year = :year`) over the tables written under `warehouse_dir`.
+
+    The tables become temporary views of the session under their own names.
+    """
+    for name in WAREHOUSE_TABLES:
+        if path_exists(spark, f"{warehouse_dir.rstrip('/')}/{name}"):
+            spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{name}").createOrReplaceTempView(name)
+    return spark.sql(sql, args=params or {})
+
+
+def export_csv(df: DataFrame, path: str, identifiers: list[str]) -> None:
+    """Write `df` as CSV files with a header into the new folder `path`: identifiers first, then the others by name."""
+    others = sorted(c for c in df.columns if c not in identifiers)
+    df.select(*identifiers, *others).write.csv(path, header=True)
