@@ -161,9 +161,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     3. Signatures are compared in batches; a pair is dropped once the posterior
        chance of reaching the similarity is below `miss`. The full sets of the
        survivors decide.
-    4. Buckets that still hold several components take a second hub each. What
-       then remains apart goes through an exact join on rare shingles, so no
-       link is lost to the choice of hubs.
+    4. Buckets that still hold several components go through an exact join on
+       rare shingles, so no link is lost to the choice of hubs.
 
     Null and empty texts have no shingles and stay alone. Rows without doc_id
     stay alone with a null component and are kept. Rows repeating a doc_id
