@@ -129,3 +129,15 @@ def test_lines_keep_their_first_occurrence(spark):
     assert got[4]["text"] is None and got[4]["n_lines"] == 0
     assert got[5]["text"] == "" and got[1]["cuts"] == "b"
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_lines_of_50_to_100_characters_with_one_changed_character_go(spark):
+    rng = random.Random(3)
+    pairs = [("Click here to subscribe to our newsletter and get 10 percent off", "Click here to subscribe to our newsletter and get 15 percent off")]
+    for n in range(50, 101):
+        line = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(n))
+        at = rng.randrange(n)
+        pairs.append((line, f"{line[:at]}#{line[at + 1 :]}"))
+    rows = [(i, pair[0], 1, "b") for i, pair in enumerate(pairs)] + [(1000 + i, pair[1], 1, "b") for i, pair in enumerate(pairs)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"] for r in got if r["n_removed"] == 0} == set(range(len(pairs)))

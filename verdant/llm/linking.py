@@ -76,8 +76,9 @@ def link_buckets(bands: DataFrame, sets: DataFrame, similarity: float, confirm:
     an exact join on rare shingles, so no link is lost to the choice of hubs.
     """
     weight = bands.groupBy("rep").agg(F.sum("n").alias("weight"))
-    members = bands.join(weight, "rep").select("bucket", "rep", "weight").checkpoint()
+    members = bands.join(weight, "rep").select("bucket", "rep", "n", "weight").checkpoint()
     links = confirm(hub_pairs(members.withColumn("component", F.col("rep")), F.col("weight"))).checkpoint()
     found = connected_components(links).checkpoint()
-    links = links.union(confirm(remaining_pairs(open_buckets(members, found), sets, similarity)))
+    # The hub of a bucket of two has been compared with its only other member.
+    links = links.union(confirm(remaining_pairs(open_buckets(members.where("n > 2"), found), sets, similarity)))
     return connected_components(links).checkpoint()
