@@ -12,7 +12,7 @@ import numpy as np
 from verdant.llm.mixing import mix_sources
 from verdant.llm.packing import optimal_boundaries, pack_documents
 from verdant.llm.preferences import format_preferences
-from verdant.llm.quality_rules import quality_rules
+from verdant.llm.quality_rules import quality_rules, text_counts
 from verdant.llm.topk import top_k_inner_product
 
 
@@ -93,6 +93,13 @@ def test_rules_count_and_reject(spark):
     assert got[52]["n_words"] == 0 and got[52]["base_failed"]
 
 
+def test_repeats_are_found_beyond_two_million_words(spark):
+    passage = [f"p{i}" for i in range(20)]
+    text = " ".join([*passage, *(f"{i:x}" for i in range(2_100_000)), *passage])
+    row = text_counts(spark.createDataFrame([(1, text, "en")], "doc_id bigint, text string, lang string")).first()
+    assert (row["n_words"], row["n_repeat_words"]) == (2_100_040, 40)
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     schema = "pair_id bigint, turn int, role string, text string, part string"

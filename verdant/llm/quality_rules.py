@@ -17,8 +17,6 @@ COMMON_WORDS = {
 WORD_BINS = 8
 # Reference tables up to this many languages are broadcast; larger ones take an ordinary join.
 BROADCAST_LANGUAGES = 10_000
-# A window's place in its text takes the low bits of a 64-bit key, its hash the high ones.
-PLACE_BITS = 21
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -37,7 +35,6 @@ def divergence(p: Column, q: Column) -> Column:
 
 def text_counts(docs: DataFrame) -> DataFrame:
     """doc_id, lang and the counts that the rules use, for every row of `docs` (doc_id, text, lang)."""
-    low = (1 << PLACE_BITS) - 1
     text = F.coalesce("text", F.lit(""))
     lists = F.create_map(*(x for k, words in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, words)))))
     rows = docs.select("doc_id", "lang", text.alias("text")).withColumns(
@@ -47,18 +44,18 @@ def text_counts(docs: DataFrame) -> DataFrame:
             "common": F.coalesce(F.try_element_at(lists, F.col("lang")), F.array().cast("array<string>")),
         }
     )
-    # Equal keys but for the place mean equal windows; sorting brings them together.
+    # Sorting by hash, then place, brings equal windows together.
     window = F.transform(
         F.slice("words", 3, F.greatest(F.size("words"), F.lit(1))),
-        lambda w, i: F.xxhash64(F.get("words", i), F.get("words", i + 1), w).bitwiseAND(~low).bitwiseOR(i.cast("bigint")),
+        lambda w, i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), w).alias("hash"), i.alias("place")),
     )
     rows = rows.withColumn("keys", F.sort_array(window))
 
-    def same(x: Column, y: Column) -> Column:
-        return F.coalesce(x.bitwiseXOR(y) <= low, F.lit(False)) & F.coalesce(x.bitwiseXOR(y) >= 0, F.lit(False))
+    def same(x: Column, i: Column) -> Column:
+        return F.coalesce(x["hash"] == F.get("keys", i)["hash"], F.lit(False))
 
-    repeated = F.filter("keys", lambda x, i: same(x, F.get("keys", i + 1)) | ((i > 0) & same(x, F.get("keys", F.greatest(i - 1, F.lit(0))))))
-    rows = rows.withColumn("repeated", F.transform(repeated, lambda x: x.bitwiseAND(low)))
+    repeated = F.filter("keys", lambda x, i: same(x, i + 1) | same(x, i - 1))
+    rows = rows.withColumn("repeated", F.transform(repeated, lambda x: x["place"]))
     covered = F.array_distinct(F.flatten(F.transform("repeated", lambda x: F.array(x, x + 1, x + 2))))
     found = F.filter(F.transform("words", lambda w: F.array_position("common", F.lower(w))), lambda x: x > 0)
     rows = rows.withColumn("found", found)
