@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from verdant.llm.components import connected_components
-from verdant.llm.lines import remove_repeated_lines
+from verdant.llm.lines import BANDS, remove_repeated_lines
 from verdant.llm.neardup import least_matches, near_duplicates
 from verdant.llm.substrings import remove_repeated_passages
 
@@ -141,3 +141,13 @@ def test_lines_of_50_to_100_characters_with_one_changed_character_go(spark):
     rows = [(i, pair[0], 1, "b") for i, pair in enumerate(pairs)] + [(1000 + i, pair[1], 1, "b") for i, pair in enumerate(pairs)]
     got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r["doc_id"] for r in got if r["n_removed"] == 0} == set(range(len(pairs)))
+
+
+def test_line_bands_miss_less_than_one_pair_in_a_thousand_at_the_threshold():
+    rng = random.Random(4)
+    size = 1 + max(max(band) for band in BANDS)
+    missed = 0
+    for _ in range(20000):
+        equal = [rng.random() < 0.8 for _ in range(size)]
+        missed += not any(all(equal[i] for i in band) for band in BANDS)
+    assert missed < 20
