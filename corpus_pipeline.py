@@ -32,12 +32,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cut.select(docs.columns)
 
 
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """`docs` with a row_id: the doc_id, or a hash for the further texts of a doc_id that stands for several."""
+    key = F.xxhash64("text")
+    keys = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+    several = keys.where("first_key < last_key").select("doc_id", "first_key").checkpoint()
+    if several.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id").cast("bigint"))
+    # The second highest bit keeps the hashes above usual ids, so that the text with the smallest doc_id stays.
+    other = F.xxhash64("doc_id", "text").bitwiseAND(2**62 - 1).bitwiseOR(2**62)
+    own = F.when(key != F.col("first_key"), other).otherwise(F.col("doc_id").cast("bigint"))
+    return docs.join(several, "doc_id", "left").withColumn("row_id", own).drop("first_key")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates. Rows without doc_id stay; of rows repeating one, the first found stays."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(0)
-    rest = docs.join(copies, "doc_id", "left_anti").withColumn("own_row", alone)
-    return rest.dropDuplicates(["doc_id", "own_row"]).select(docs.columns)
+    """One document of each group of near duplicates. Rows without doc_id stay; of rows equal in doc_id and text, one stays."""
+    rows = with_row_id(docs)
+    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    copies = found.where("not kept").select(F.col("doc_id").alias("row_id")).distinct()
+    alone = F.when(F.col("row_id").isNull(), F.monotonically_increasing_id()).otherwise(0)
+    rest = rows.join(copies, "row_id", "left_anti").withColumn("own_row", alone)
+    return rest.dropDuplicates(["row_id", "own_row"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

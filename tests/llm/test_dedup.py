@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from corpus_pipeline import drop_near_duplicates
 from verdant.llm.components import connected_components
 from verdant.llm.lines import BANDS, remove_repeated_lines
 from verdant.llm.neardup import least_matches, near_duplicates
@@ -151,3 +152,14 @@ def test_line_bands_miss_less_than_one_pair_in_a_thousand_at_the_threshold():
         equal = [rng.random() < 0.8 for _ in range(size)]
         missed += not any(all(equal[i] for i in band) for band in BANDS)
     assert missed < 20
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (sentence(rng, 40) for _ in range(5))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (4, e), (4, e), (None, a)]
+    docs = spark.createDataFrame([(i, t, 1, "b") for i, t in rows], SCHEMA)
+    got = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == sorted([(0, a), (1, a), (2, b), (3, c), (3, d), (4, e)])
+    plain = drop_near_duplicates(spark, docs.where("doc_id = 1 or doc_id = 4"), "").collect()
+    assert sorted(r["doc_id"] for r in plain) == [1, 4]
