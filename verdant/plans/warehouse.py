@@ -18,6 +18,7 @@ validation), so the Food rows are already at the footprint grain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -425,8 +426,8 @@ class Warehouse:
     # Tables written partitioned by year (and range-partitioned by country inside).
     YEAR_PARTITIONED = ("fact_production", "fact_footprint")
 
-    def materialised(self, root: str) -> "Warehouse":
-        """Write every table as Parquet under `root` (dependency order) and read it back.
+    def materialised(self, root: str, names: Sequence[str] = MATERIALISED) -> "Warehouse":
+        """Write tables, by default all, as Parquet under `root` (dependency order) and read them back.
 
         The written tables cut the lineage (a lost executor re-reads files
         instead of recomputing from raw) and keep Parquet's column pruning,
@@ -434,7 +435,8 @@ class Warehouse:
         """
         root = root.rstrip("/")
         wh = Warehouse(self.raw)
-        for name in self.MATERIALISED:
+        wh.root = root
+        for name in names:
             write_table(getattr(wh, name), f"{root}/{name}", name in self.YEAR_PARTITIONED)
             wh._given[name] = self.spark.read.parquet(f"{root}/{name}")
         return wh
@@ -449,15 +451,15 @@ class Warehouse:
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str, params: dict | None = None) -> DataFrame:
     """Run SQL with named parameters (`where year = :year`) over the tables written under `warehouse_dir`.
 
-    The tables become temporary views of the session under their own names.
+    A value is only ever data, and a name without a value is an error. The
+    tables carry their own names inside the question alone: it runs in a session
+    of its own, with the settings of `spark`, so views of the caller stay as they are.
     """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("spark.sql.") and spark.conf.isModifiable(name):
+            own.conf.set(name, value)
     for name in WAREHOUSE_TABLES:
         if path_exists(spark, f"{warehouse_dir.rstrip('/')}/{name}"):
-            spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{name}").createOrReplaceTempView(name)
-    return spark.sql(sql, args=params or {})
-
-
-def export_csv(df: DataFrame, path: str, identifiers: list[str]) -> None:
-    """Write `df` as CSV files with a header into the new folder `path`: identifiers first, then the others by name."""
-    others = sorted(c for c in df.columns if c not in identifiers)
-    df.select(*identifiers, *others).write.csv(path, header=True)
+            own.read.parquet(f"{warehouse_dir.rstrip('/')}/{name}").createOrReplaceTempView(name)
+    return own.sql(sql, args=params or {})

@@ -70,6 +70,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on any file system; none when it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
 def file_fingerprint(spark: SparkSession, path: str) -> str:
     """Length and modification time of a file or folder, to key materialised results."""
     jvm = spark.sparkContext._jvm

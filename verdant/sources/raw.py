@@ -144,14 +144,18 @@ class RawTables:
     """Lazy access to the raw tables stored under one folder.
 
     Tables are read with Parquet's own schema; projections and filters applied
-    later are pushed into the scan by Catalyst.
+    later are pushed into the scan by Catalyst. `replaced` gives tables that
+    stand in for those of the folder, such as another release.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.replaced = replaced or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name]
         return self.spark.read.parquet(table_path(self.root, name))
 
     def __getattr__(self, name: str) -> DataFrame:
