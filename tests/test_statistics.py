@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdant.functions.distributions import chi2_upper, f_upper, t_two_sided
+import verdant.operators.ranks as rank_operators
 from verdant.operators.ranks import average_ranks, exact_quantiles, value_positions
 from verdant.plans.eda import anova, kruskal, pearson, spearman, pca_fit
 from verdant.plans.analytics import quartile_of
@@ -55,11 +56,12 @@ def test_anova_and_kruskal(spark):
     assert k["significant"] is True
 
 
-def test_average_ranks_match_brute_force(spark):
+def test_average_ranks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(rank_operators, "RANGE_VALUES", 5)
     rng = np.random.default_rng(7)
     vals = rng.integers(0, 15, 500).astype(float)
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "id long, v double")
-    got = {r["id"]: r["rk"] for r in average_ranks(df, "v", "rk", buckets=8).collect()}
+    got = {r["id"]: r["rk"] for r in average_ranks(df, "v", "rk").collect()}
     order = np.argsort(vals, kind="stable")
     ranks = np.empty(len(vals))
     ranks[order] = np.arange(1, len(vals) + 1)
@@ -68,12 +70,13 @@ def test_average_ranks_match_brute_force(spark):
     assert all(got[i] == pytest.approx(ranks[i]) for i in range(len(vals)))
 
 
-def test_exact_quantiles_match_numpy_with_groups_and_nulls(spark):
+def test_exact_quantiles_match_numpy_with_groups_and_nulls(spark, monkeypatch):
+    monkeypatch.setattr(rank_operators, "RANGE_VALUES", 20)
     rng = np.random.default_rng(11)
     rows = [(g, float(v)) for g in ("a", "b", "c") for v in rng.normal(size=101 if g == "a" else 40)]
     rows += [("a", None), ("b", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], by=["g"], buckets=4).collect()}
+    got = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], by=["g"]).collect()}
     for g in ("a", "b", "c"):
         arr = np.array([v for gg, v in rows if gg == g and v is not None])
         for p in (0.25, 0.5, 0.75):
@@ -132,3 +135,13 @@ def test_box_stats_whiskers(spark):
     r = box_stats(df, "g", "v").first()
     assert (r["q1"], r["median"], r["q3"]) == (3.0, 5.0, 7.0)
     assert (r["whisker_low"], r["whisker_high"], r["min"], r["max"], r["n_rows"]) == (1.0, 8.0, 1.0, 100.0, 9)
+
+
+def test_ranges_grow_with_the_number_of_values_and_stay_even(spark, monkeypatch):
+    monkeypatch.setattr(rank_operators, "RANGE_VALUES", 30)
+    # 2,000 values crowd between 0 and 1, a few lie far apart, and one is repeated
+    values = [i / 2000 for i in range(2000)] + [10.0**k for k in range(1, 9)] + [0.5] * 500
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = {r["v"]: (r["before"], r["cnt"], r["n"]) for r in value_positions(df, "v").collect()}
+    ordered = np.sort(values)
+    assert got == {v: (int(np.searchsorted(ordered, v)), values.count(v), len(values)) for v in set(values)}

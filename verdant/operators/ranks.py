@@ -22,7 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Distinct values of a group that one task may sort.
+RANGE_VALUES = 200_000
 _ONE = "_one_group"
 
 
@@ -34,20 +35,24 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df if by else df.withColumn(_ONE, F.lit(0))
 
 
-def value_positions(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def value_positions(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct (by..., value) with `cnt`, `before` (rows of the group with a smaller
     value) and `n` (non-null rows of the group). Nulls are ignored."""
     keys = _keys(by)
     base = _with_group(df, by).where(F.col(value).isNotNull())
     counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    sizes = counts.groupBy(*keys).count() if by else counts.agg(F.count(F.lit(1)).alias("count"))
+    buckets = -(-(sizes.agg(F.max("count")).first()[0] or 1) // RANGE_VALUES)
     if buckets > 1:
+        # The edges' ranks are off by a tenth of a bucket at most, so no bucket is crowded.
+        accuracy = max(10_000, 10 * buckets)
         probs = [i / buckets for i in range(1, buckets)]
         if by:
-            edges = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10_000).alias("_edges"))
+            edges = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("_edges"))
             counts = counts.join(edges, keys)
         else:
             # one group: the edges are a bounded list, read once and inlined
-            row = counts.agg(F.percentile_approx(value, probs, 10_000).alias("e")).first()
+            row = counts.agg(F.percentile_approx(value, probs, accuracy).alias("e")).first()
             edge_list = [e for e in (row["e"] or [])]
             counts = counts.withColumn("_edges", F.array(*[F.lit(e) for e in edge_list]) if edge_list else F.array())
         counts = counts.withColumn(
@@ -66,10 +71,10 @@ def value_positions(df: DataFrame, value: str, by: Sequence[str] = (), buckets:
     return pos.select(*keys, value, "cnt", "before", "n")
 
 
-def average_ranks(df: DataFrame, value: str, out: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, out: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `out`: the 1-based rank of `value` within its group, ties sharing the mean rank."""
     keys = _keys(by)
-    pos = value_positions(df, value, by, buckets).select(
+    pos = value_positions(df, value, by).select(
         *keys, value, (F.col("before") + (F.col("cnt") + 1) / 2.0).alias(out)
     )
     joined = _with_group(df, by).join(pos, [*keys, value], "left")
@@ -84,14 +89,14 @@ def tie_term(pos: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
     """(by..., p, q): quantiles with linear interpolation between order statistics.
 
     Matches numpy's default: h = (n - 1) p, q = x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).
     """
     keys = _keys(by)
-    pos = value_positions(df, value, by, buckets)
+    pos = value_positions(df, value, by)
     inside_lo = (F.col("before") <= F.col("_lo")) & (F.col("_lo") < F.col("before") + F.col("cnt"))
     inside_hi = (F.col("before") <= F.col("_hi")) & (F.col("_hi") < F.col("before") + F.col("cnt"))
     if by:
@@ -123,10 +128,10 @@ def exact_quantiles(
 
 
 def quantile_columns(
-    df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group with one column per named quantile."""
-    long = exact_quantiles(df, value, list(probs.values()), by, buckets)
+    long = exact_quantiles(df, value, list(probs.values()), by)
     keys = list(by)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(name) for name, p in probs.items()]
     if keys:

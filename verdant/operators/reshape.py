@@ -51,37 +51,37 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def compile_keyword_rules(
+def categorize(
+    df: DataFrame,
+    text: str,
     rules: DataFrame,
-    text: Column,
     priority: str = "priority",
     keywords: str = "keywords",
     outputs: Sequence[str] = ("category", "subcategory"),
-    default: Sequence[object] = ("Other", None),
-) -> list[Column]:
-    """Compile ordered substring rules into one CASE chain per output column.
+    default: Sequence[str | None] = ("Other", None),
+) -> DataFrame:
+    """`df` with the outputs of the first rule (smallest priority) that has a keyword contained in `text`.
 
-    The first rule (smallest priority) with any keyword contained in `text`
-    wins; no match gives `default`. Rules are a bounded lookup table and are
-    read once to build the expression, which then runs inside generated code.
+    Case matters; no match gives `default`. Any number of rules will do: the
+    distinct texts are cut into substrings as long as some keyword, and these
+    are joined to the keywords.
     """
-    require_bounded(rules, 10_000, "keyword rules")
-    rows = rules.select(priority, keywords, *outputs).orderBy(priority).collect()
-    result = []
-    for i, out in enumerate(outputs):
-        expr = None
-        for r in rows:
-            kws = [k for k in (r[keywords] or []) if k is not None]
-            if not kws:
-                continue
-            cond = None
-            for k in kws:
-                c = text.contains(F.lit(k))
-                cond = c if cond is None else (cond | c)
-            expr = F.when(cond, F.lit(r[out])) if expr is None else expr.when(cond, F.lit(r[out]))
-        dflt = F.lit(default[i]).cast("string")
-        result.append((dflt if expr is None else expr.otherwise(dflt)).alias(out))
-    return result
+    words = rules.select(F.explode(keywords).alias("_word"), priority, *outputs).where(F.col("_word").isNotNull())
+    words = words.groupBy("_word").agg(F.min(F.struct(priority, *outputs)).alias("_rule"))
+    lengths = [r[0] for r in words.select(F.length("_word")).distinct().collect()]
+    texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+
+    def cut(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length("_text") - n + 1)
+        return F.when(F.length("_text") >= n, F.transform(starts, lambda at: F.substring(F.col("_text"), at, F.lit(n))))
+
+    cuts = [cut(n) for n in lengths]
+    parts = F.array_distinct(F.flatten(F.filter(F.array(*cuts), lambda c: c.isNotNull()))) if cuts else F.array(F.lit(None).cast("string"))
+    found = texts.select("_text", F.explode(parts).alias("_word")).join(words, "_word").groupBy("_text").agg(F.min("_rule").alias("_rule"))
+    kept = df.drop(*outputs)
+    joined = kept.join(found, kept[text] == found["_text"], "left")
+    chosen = [F.when(F.col("_rule").isNull(), F.lit(d)).otherwise(F.col(f"_rule.{o}")).alias(o) for o, d in zip(outputs, default)]
+    return joined.select(*[kept[c] for c in kept.columns], *chosen)
 
 
 def interpolate_inside(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:

@@ -7,6 +7,8 @@ so no task ever holds all values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from verdant.operators.ranks import quantile_columns
 from verdant.operators.reshape import one_row, unpivot_years
 from verdant.plans.context import raw_tables, warehouse_for
 from verdant.plans.warehouse import BALANCE_IDS, splice_rows
+from verdant.session import checkpoint_root
 from verdant.sources.raw import YEAR_COLUMN
 
 
@@ -242,14 +245,38 @@ def dataset_summary_of(history: DataFrame) -> DataFrame:
     )
 
 
-def dataset_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows, columns, distinct keys, duplicated keys and outlier share of the wide history."""
-    return dataset_summary_of(raw_tables(spark, raw_dir).balance_history)
+def dataset_summary(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Rows, columns, distinct keys, duplicated keys and outlier share of the wide history, also written as one JSON document."""
+    summary = dataset_summary_of(raw_tables(spark, raw_dir).balance_history)
+    path = target or f"{checkpoint_root(spark)}/results/dataset_summary-{uuid.uuid4().hex}"
+    summary.coalesce(1).write.mode("overwrite" if target else "error").json(path)
+    return spark.read.schema(summary.schema).json(path)
+
+
+def flag_balance_breaks_of(splice: DataFrame, k: float = 1.5) -> DataFrame:
+    """Changes from one year to the next that lie outside the interquartile fences of their own series.
+
+    A change is relative to the sum of both values, so it lies between -1 and 1.
+    A series holds a value per year at most, so its window stays small.
+    """
+    series = ["area", "item", "element"]
+    by_year = Window.partitionBy(*series).orderBy("year")
+    before = F.lag(F.struct("year", "value", "source")).over(by_year)
+    rows = splice.select(*series, "year", "value", "source", before.alias("before")).where(F.col("before.year") == F.col("year") - 1)
+    size = F.abs("value") + F.abs("before.value")
+    rows = rows.withColumn("change", F.when(size == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("before.value")) / size))
+    own = Window.partitionBy(*series)
+    q1, q3 = (F.percentile("change", F.lit(p)).over(own) for p in (0.25, 0.75))
+    rows = rows.withColumns({"q1": q1, "q3": q3})
+    reach = k * (F.col("q3") - F.col("q1")) + 1e-9
+    return rows.where((F.col("change") < F.col("q1") - reach) | (F.col("change") > F.col("q3") + reach)).select(
+        *series, "year", F.col("before.value").alias("previous_value"), "value", "change", (F.col("source") != F.col("before.source")).alias("source_changed")
+    )
 
 
-def export_summary(summary: DataFrame, path: str) -> None:
-    """Write a one-row summary as a single JSON document."""
-    summary.coalesce(1).write.mode("overwrite").json(path)
+def flag_balance_breaks(spark: SparkSession, raw_dir: str, k: float = 1.5) -> DataFrame:
+    """Sudden jumps in single food series: typing errors, or seams between sources."""
+    return flag_balance_breaks_of(warehouse_for(spark, raw_dir).splice, k)
 
 
 def peak_history_rows(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:

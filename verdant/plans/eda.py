@@ -20,6 +20,7 @@ from verdant.operators.ranks import average_ranks, tie_term, value_positions
 from verdant.operators.reshape import one_row
 from verdant.plans.analytics import eda_panel_of, gdp_quartile_groups, products_with_co2, urban_quartile_rows
 from verdant.plans.context import warehouse_for
+from verdant.plans.results import written
 
 
 def _correlation_row(df: DataFrame, x: str, y: str, name: str = "r") -> DataFrame:
@@ -239,9 +240,8 @@ def pca_fit(df: DataFrame, cols: Sequence[str] = PCA_COLUMNS, k: int = 2):
     return vecs[:, :k], ratios[:k], z, params
 
 
-def pca_scores(df: DataFrame, cols: Sequence[str] = PCA_COLUMNS, k: int = 2) -> DataFrame:
-    """Every row scored on the first k components."""
-    comps, _, z, _ = pca_fit(df, cols, k)
+def pca_scores(z: DataFrame, comps: np.ndarray, cols: Sequence[str] = PCA_COLUMNS) -> DataFrame:
+    """Every z-scored row with its values on the components."""
     scores = []
     for c in range(comps.shape[1]):
         expr = None
@@ -249,16 +249,17 @@ def pca_scores(df: DataFrame, cols: Sequence[str] = PCA_COLUMNS, k: int = 2) ->
             term = F.col(f"z_{name}") * F.lit(float(comps[i, c]))
             expr = term if expr is None else expr + term
         scores.append(expr.alias(f"pc{c + 1}"))
-    return z.select(*[c for c in df.columns], *scores)
+    return z.select(*[c for c in z.columns if not c.startswith("z_")], *scores)
 
 
 def pca_socio(spark: SparkSession, raw_dir: str, latest_year_only: bool = False) -> DataFrame:
-    """Two principal components of five standardised country-year measures."""
+    """Two principal components of five standardised country-year measures; every row's scores are written beside them."""
     p = eda_panel_of(warehouse_for(spark, raw_dir))
     if latest_year_only:
         last = p.agg(F.max("year")).first()[0]
         p = p.where(F.col("year") == last)
-    comps, ratios, _, _ = pca_fit(p, PCA_COLUMNS, 2)
+    comps, ratios, z, _ = pca_fit(p, PCA_COLUMNS, 2)
+    written(pca_scores(z, comps), "component_scores")
     rows = [
         (c + 1, name, float(comps[i, c]), float(ratios[c]))
         for c in range(comps.shape[1])

@@ -16,13 +16,14 @@ import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdant.operators.features import feature_names, feature_pipeline
+from verdant.operators.features import feature_names, feature_pipeline, feature_stages
 from verdant.plans.analytics import country_year_panel_of, products_with_co2
 from verdant.plans.context import input_state, warehouse_for
 from verdant.plans.warehouse import Warehouse
@@ -48,8 +49,8 @@ SCORING_DEFAULTS = {"gdp_per_head": 5000.0, "urban_pct": 50.0, "population": 50e
 # concurrent fit holds its own cached training input.
 CONCURRENT_FITS = 3
 
-# Grid sampled by the forest search.
-TUNING_GRID = {"trees": [100, 200, 300], "depth": [12, 16, 20, 24], "min_leaf": [2, 5, 10]}
+# Grid sampled by the forest search, from coarse to fine trees; MLlib trains deep ones level by level.
+TUNING_GRID = {"trees": [60, 120, 240], "depth": [8, 11, 14, 18], "min_leaf": [1, 4, 16]}
 
 
 # --- rows and splits ---------------------------------------------------------------------------
@@ -120,11 +121,34 @@ def forest(trees: int = 120, depth: int = 14, min_leaf: int = 5, seed: int = SEE
     )
 
 
-def boosted(rounds: int = 200, rate: float = 0.1, depth: int = 6, seed: int = SEED) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features", labelCol="label", maxIter=rounds, stepSize=rate, maxDepth=depth,
-        subsamplingRate=0.8, featureSubsetStrategy="0.8", maxBins=64, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
-    )
+def boost(
+    rows: DataFrame, key: list[str], rounds: int = 200, rate: float = 0.1, depth: int = 6, row_share: float = 0.8, feature_share: float = 0.8, seed: int = SEED
+) -> DataFrame:
+    """(label, is_test, prediction) of `rows` (features, label, is_test) by gradient-boosted trees fitted on the training rows.
+
+    Each round fits an MLlib tree to what is left of the labels, on a sample of
+    the rows and of the features, and adds a small step towards it to all rows.
+    MLlib's own boosting samples features anew in every node instead. The
+    predictions go to the checkpoint folder every few rounds, which bounds what
+    a lost executor costs.
+    """
+    first = rows.where("not is_test").agg(F.avg("label")).first()[0]
+    width = len(rows.first()["features"])
+    chance = random.Random(seed)
+    state = rows.select(F.xxhash64(*key).alias("row"), "features", "label", "is_test", F.lit(first).alias("prediction")).checkpoint()
+    held = None
+    for k in range(1, rounds + 1):
+        some = VectorSlicer(inputCol="features", outputCol="some", indices=sorted(chance.sample(range(width), math.ceil(feature_share * width))))
+        left = some.transform(state).withColumn("left", F.col("label") - F.col("prediction"))
+        tree = DecisionTreeRegressor(featuresCol="some", labelCol="left", predictionCol="step", maxDepth=depth, maxBins=64, seed=seed, maxMemoryInMB=1024)
+        fitted = tree.fit(left.where(~F.col("is_test") & (hash_unit(seed + k, ["row"]) < row_share)))
+        state = fitted.transform(left).select("row", "features", "label", "is_test", (F.col("prediction") + rate * F.col("step")).alias("prediction"))
+        state = state.checkpoint() if k % 10 == 0 else state.cache()
+        if held is not None:
+            state.count()
+            held.unpersist()
+        held = state
+    return state
 
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -232,8 +256,8 @@ def importances(model: PipelineModel, numeric, categorical) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, raw_dir: str, which: str) -> PipelineModel:
-    """The saved model of `raw_dir` (trained and saved first when absent)."""
-    key = (spark.sparkContext.applicationId + raw_dir, which)
+    """The saved model of the present data of `raw_dir` (trained and saved first when absent)."""
+    key = (model_dir(spark, raw_dir), which)
     with _lock:
         if key in _models:
             return _models[key]
@@ -250,7 +274,7 @@ def train_product_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fit model A under random and grouped holdouts, save the final forest, report metrics."""
     metrics, model = _train_and_save(spark, raw_dir, "product")
     with _lock:
-        _models[(spark.sparkContext.applicationId + raw_dir, "product")] = model
+        _models[(model_dir(spark, raw_dir), "product")] = model
     return metrics
 
 
@@ -258,7 +282,7 @@ def train_country_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fit model B under random and grouped holdouts, save the final forest, report metrics."""
     metrics, model = _train_and_save(spark, raw_dir, "country")
     with _lock:
-        _models[(spark.sparkContext.applicationId + raw_dir, "country")] = model
+        _models[(model_dir(spark, raw_dir), "country")] = model
     return metrics
 
 
@@ -317,7 +341,9 @@ def cross_validate_models(spark: SparkSession, raw_dir: str, folds: int = 5) ->
     return spark.createDataFrame(out, "model string, r2_mean double, r2_std double, n_folds int, n_rows bigint")
 
 
-def tune_forest(spark: SparkSession, raw_dir: str, candidates: int = 8, folds: int = 3) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, raw_dir: str, candidates: int = 8, folds: int = 3, settings: dict[str, list[int]] = TUNING_GRID
+) -> DataFrame:
     """Random search over forest settings by mean 3-fold R2, then refit the best on all training rows."""
     wh = warehouse_for(spark, raw_dir)
     split = split_random(product_rows(wh), PRODUCT_KEY).cache()
@@ -325,7 +351,7 @@ def tune_forest(spark: SparkSession, raw_dir: str, candidates: int = 8, folds: i
         "fold", F.pmod(F.xxhash64(F.lit(SEED + 1), *[F.col(c) for c in PRODUCT_KEY]), F.lit(folds))
     ).cache()
     test = split.where(F.col("is_test"))
-    grid = [(t, d, m) for t in TUNING_GRID["trees"] for d in TUNING_GRID["depth"] for m in TUNING_GRID["min_leaf"]]
+    grid = [(t, d, m) for t in settings["trees"] for d in settings["depth"] for m in settings["min_leaf"]]
     picks = random.Random(SEED).sample(grid, min(candidates, len(grid)))
 
     def fold_r2(task: tuple[int, int]):
@@ -351,17 +377,13 @@ def tune_forest(spark: SparkSession, raw_dir: str, candidates: int = 8, folds: i
 
 
 def boosted_trees(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Gradient-boosted trees for model A on the random holdout: 200 rounds, rate 0.1, depth 6."""
+    """Gradient-boosted trees for model A on the random holdout: 200 rounds, rate 0.1, depth 6,
+    each tree on 80% of the rows and 80% of the features."""
     split = split_random(product_rows(warehouse_for(spark, raw_dir)), PRODUCT_KEY).cache()
-    train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    model = feature_pipeline(PRODUCT_NUMERIC, PRODUCT_CATEGORICAL, boosted()).fit(train)
-    m = _metrics_row(model.transform(test))
-    n_train = train.count()
+    features = Pipeline(stages=feature_stages(PRODUCT_NUMERIC, PRODUCT_CATEGORICAL)).fit(split.where(~F.col("is_test")))
+    scored = boost(features.transform(split), PRODUCT_KEY)
+    m = _metrics_row(scored.where("is_test"))
+    n_train = scored.where("not is_test").count()
     return spark.createDataFrame(
         [(m["rmse"], m["mae"], m["r2"], n_train, m["n"])], "rmse double, mae double, r2 double, n_train bigint, n_test bigint"
     )
-
-
-def metrics_json(metrics: DataFrame) -> str:
-    """Metric rows as one JSON document."""
-    return json.dumps([r.asDict() for r in metrics.collect()], indent=2)

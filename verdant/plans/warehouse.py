@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.operators.reshape import (
-    compile_keyword_rules,
+    categorize,
     first_per_key,
     interpolate_inside,
     pivot_values,
@@ -247,15 +247,16 @@ class Warehouse:
     @property
     def dim_product(self) -> DataFrame:
         def build():
-            items = self.splice.select("item").distinct()
-            cat, sub = compile_keyword_rules(self.raw.category_rules, F.lower(F.col("item")))
+            items = categorize(
+                self.splice.select("item", F.lower("item").alias("lowered")).distinct(), "lowered", self.raw.category_rules
+            )
             m = self.product_matches
             quality = F.when(F.col("score") >= 80, F.lit("high")).when(F.col("score") >= 55, F.lit("medium"))
             joined = items.join(m, "item", "left").select(
                 "item",
                 F.when(quality.isNotNull(), F.col("food_product")).alias("factor_name"),
-                cat,
-                sub,
+                "category",
+                "subcategory",
                 quality.alias("match_quality"),
             )
             out = number_rows(joined, "item", "product_id")
