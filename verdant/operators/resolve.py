@@ -3,15 +3,15 @@
 All stages work on the distinct names only and join the answer back, the way
 a data team would resolve a dimension: equality stages are equi-joins, the
 containment stage joins generated substrings against registry keys (exact,
-no pairwise comparison), and fuzzy matching compares blocks of names with
-blocks of candidates inside Arrow batches.
+no pairwise comparison), and fuzzy matching bounds the scores by letter
+counts before it compares strings.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,53 +133,65 @@ _MATCH_SCHEMA = T.StructType(
     ]
 )
 
-# Names and candidates are compared in blocks of about this many each.
-BLOCK = 500
+# Candidates are sent to the names in blocks of about this many.
+BLOCK = 20_000
 
 
-def _best_in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The best candidate of each block for each name of each block; ties go to the smallest."""
-    for pdf in batches:
-        rows = []
-        for names, candidates in zip(pdf["_names"], pdf["_candidates"]):
-            prepared = [(c, len(t), Counter(t)) for c in sorted(candidates) for t in [token_sorted_py(c)]]
-            for name in names:
+def _closest(candidates: list[str]):
+    """The best of `candidates` for each name, ties to the smallest.
+
+    No common subsequence is longer than the letters that both strings have.
+    Counts of letters therefore bound every score at once, and only candidates
+    whose bound reaches the best score so far are compared.
+    """
+    candidates = sorted(candidates)
+    keys = [token_sorted_py(c) for c in candidates]
+    letters = {x: i for i, x in enumerate(sorted(set("".join(keys))))}
+    lengths = np.array([len(k) for k in keys])
+
+    def counts(key: str) -> np.ndarray:
+        return np.bincount([letters[x] for x in key if x in letters], minlength=len(letters))
+
+    table = np.array([counts(k) for k in keys])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for names in batches:
+            rows = []
+            for name in names["_name"]:
                 key = token_sorted_py(name)
-                letters, best, score = Counter(key), None, -1.0
-                for c, length, other in prepared:
-                    total = len(key) + length
-                    # No common subsequence is longer than the letters that both have.
-                    if total == 0 or 200.0 * (letters & other).total() / total <= score:
+                bound = 200.0 * np.minimum(table, counts(key)).sum(1) / np.maximum(len(key) + lengths, 1)
+                best, score = None, -1.0
+                for i in np.argsort(-bound, kind="stable"):
+                    if bound[i] < score:
+                        break
+                    if len(key) + lengths[i] == 0:
                         continue
-                    s = similarity(name, c)
-                    if s > score:
-                        best, score = c, s
+                    s = similarity(name, candidates[i])
+                    if s > score or (s == score and candidates[i] < best):
+                        best, score = candidates[i], s
                 if best is not None:
                     rows.append((name, best, score))
-        yield pd.DataFrame(rows, columns=["_name", "_candidate", "_score"])
-
+            yield pd.DataFrame(rows, columns=["_name", "_candidate", "_score"])
 
-def _blocks(values: DataFrame, column: str, out: str) -> DataFrame:
-    n = values.count() // BLOCK + 1
-    return values.groupBy(F.pmod(F.xxhash64(column), F.lit(n)).alias("_b")).agg(F.collect_list(column).alias(out)).select(out)
+    return run
 
 
 def fuzzy_best_match(names: DataFrame, name: str, candidates: DataFrame, candidate: str) -> DataFrame:
     """Best candidate per distinct name by token-sorted LCS similarity.
 
     Returns (name, candidate, score); ties go to the smallest candidate, and
-    both are null when there is no candidate. Each block of names meets each
-    block of candidates, and pairs whose letters cannot beat the best score so
-    far are not compared.
+    both are null when there is no candidate. The names stay distributed; the
+    candidates visit them in blocks of bounded size.
     """
     distinct_names = names.select(F.col(name).alias("_name")).where(F.col("_name").isNotNull()).distinct()
     cand = candidates.select(F.col(candidate).alias("_candidate")).where(F.col("_candidate").isNotNull()).distinct()
-    blocks = _blocks(distinct_names, "_name", "_names").crossJoin(_blocks(cand, "_candidate", "_candidates"))
-    best = (
-        blocks.mapInPandas(_best_in_blocks, _MATCH_SCHEMA)
-        .groupBy("_name")
-        .agg(F.min(F.struct((-F.col("_score")).alias("neg_score"), F.col("_candidate"))).alias("_b"))
-    )
+    blocks = cand.count() // BLOCK + 1
+    found = names.sparkSession.createDataFrame([], _MATCH_SCHEMA)
+    for block in range(blocks):
+        some = [r[0] for r in cand.where(F.pmod(F.xxhash64("_candidate"), F.lit(blocks)) == block).collect()]
+        if some:
+            found = found.union(distinct_names.mapInPandas(_closest(some), _MATCH_SCHEMA))
+    best = found.groupBy("_name").agg(F.min(F.struct((-F.col("_score")).alias("neg_score"), F.col("_candidate"))).alias("_b"))
     return distinct_names.join(best, "_name", "left").select(
         F.col("_name").alias(name), F.col("_b._candidate").alias(candidate), (-F.col("_b.neg_score")).alias("score")
     )

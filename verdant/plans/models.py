@@ -130,12 +130,13 @@ def boost(
     the rows and of the features, and adds a small step towards it to all rows.
     MLlib's own boosting samples features anew in every node instead. The
     predictions go to the checkpoint folder every few rounds, which bounds what
-    a lost executor costs.
+    a lost executor costs. Small inputs go to few tasks, as every round is a
+    dozen short Spark jobs.
     """
-    first = rows.where("not is_test").agg(F.avg("label")).first()[0]
+    first, size = rows.agg(F.avg(F.when(~F.col("is_test"), F.col("label"))), F.count(F.lit(1))).first()
     width = len(rows.first()["features"])
     chance = random.Random(seed)
-    state = rows.select(F.xxhash64(*key).alias("row"), "features", "label", "is_test", F.lit(first).alias("prediction")).checkpoint()
+    state = rows.select(F.xxhash64(*key).alias("row"), "features", "label", "is_test", F.lit(first).alias("prediction")).coalesce(size // 20_000 + 1).checkpoint()
     held = None
     for k in range(1, rounds + 1):
         some = VectorSlicer(inputCol="features", outputCol="some", indices=sorted(chance.sample(range(width), math.ceil(feature_share * width))))
