@@ -1,60 +1,29 @@
-"""The footprint fact as a table of yearly versions, brought up to date release by release.
-
-    <target>/data/<version>/year=<year>/   rows, written once and never changed
-    <target>/versions/<version>/           for each year, the data version that holds it
-
-A refresh writes the years that differ, then the list that names them. Readers
-follow the latest complete list, so a refresh that stops halfway changes
-nothing for them, and running it again ends in the same table. Files of
-superseded versions stay until the owner of the folder removes them.
-"""
+"""The footprint fact as a table of yearly versions, brought up to date release by release."""
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.plans.build import FOOTPRINT_COLUMNS
 from verdant.plans.warehouse import Warehouse
-from verdant.session import list_folder, path_exists
+from verdant.sources.versions import VersionedTable
 
 # Names stay with the rows, as keys are numbered anew in every build.
-STORED = [*FOOTPRINT_COLUMNS, "name", "item"]
-VERSION_SCHEMA = "year int, data string, content string"
+STORED = (
+    "country_id int, year int, product_id int, quantity_kt double, quantity_kg double, co2_kg double, water_l double, "
+    "land_m2 double, name string, item string"
+)
 REPORT_SCHEMA = "year int, rows_added bigint, rows_removed bigint, rows_changed bigint, quantity_kt_before double, quantity_kt_after double"
 
 
-def latest_version(spark: SparkSession, target: str) -> str | None:
-    """The last version that was written to its end; versions begin with a number."""
-    done = [v for v in list_folder(spark, f"{target}/versions") if path_exists(spark, f"{target}/versions/{v}/_SUCCESS")]
-    return max(done, default=None)
-
-
-def yearly_data(spark: SparkSession, target: str, version: str | None) -> dict[int, tuple[str, str]]:
-    """Of each year in a version, the data version that holds it and a checksum of its rows."""
-    if version is None:
-        return {}
-    rows = spark.read.schema(VERSION_SCHEMA).parquet(f"{target}/versions/{version}").collect()
-    return {r["year"]: (r["data"], r["content"]) for r in rows}
-
-
-def rows_of(spark: SparkSession, target: str, years: dict[int, tuple[str, str]]) -> DataFrame:
-    """The stored rows of the given years."""
-    by_data: dict[str, list[int]] = {}
-    for year, (data, _) in years.items():
-        by_data.setdefault(data, []).append(year)
-    parts = [spark.read.parquet(f"{target}/data/{data}").where(F.col("year").isin(held)).select(*STORED) for data, held in sorted(by_data.items())]
-    if not parts:
-        return spark.createDataFrame([], "country_id int, year int, product_id int, quantity_kt double, quantity_kg double, co2_kg double, water_l double, land_m2 double, name string, item string")
-    return reduce(DataFrame.unionByName, parts)
+def footprint_table(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, target, "year")
 
 
 def read_footprint(spark: SparkSession, target: str) -> DataFrame:
     """The footprint fact as the last complete refresh left it."""
-    return rows_of(spark, target, yearly_data(spark, target, latest_version(spark, target))).select(*FOOTPRINT_COLUMNS)
+    return footprint_table(spark, target).read(STORED).select(*FOOTPRINT_COLUMNS)
 
 
 def yearly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -77,28 +46,21 @@ def refresh_footprint(wh: Warehouse, target: str) -> DataFrame:
     """Bring the footprint table under `target` up to `wh` and report what changed in each year.
 
     A checksum per year tells which years differ; only their rows are written.
-    A first run writes all years.
+    A first run writes all years. A refresh that stops halfway leaves the table
+    as it was, and running it again ends in the same table.
     """
-    spark, target = wh.spark, target.rstrip("/")
+    spark, table = wh.spark, footprint_table(wh.spark, target)
     names = wh.dim_country.select("country_id", "name")
     items = wh.dim_product.select("product_id", "item")
-    fact = wh.fact_footprint.join(names, "country_id").join(items, "product_id").select(*STORED)
-    content = F.sum(F.xxhash64(*STORED).cast("decimal(38,0)")).cast("string")
+    fact = wh.fact_footprint.join(names, "country_id").join(items, "product_id").select(*FOOTPRINT_COLUMNS, "name", "item")
+    content = F.sum(F.xxhash64(*fact.columns).cast("decimal(38,0)")).cast("string")
     now = {r["year"]: r["content"] for r in fact.groupBy("year").agg(content.alias("content")).collect()}
-    version = latest_version(spark, target)
-    held = yearly_data(spark, target, version)
+    held = table.parts()
     differ = [year for year in now if year not in held or held[year][1] != now[year]]
     gone = [year for year in held if year not in now]
     if not differ and not gone:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    number = int(version.split("-")[0]) + 1 if version else 1
-    data = f"{number:08d}-{uuid.uuid4().hex}"
-    if differ:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        changed = fact.where(F.col("year").isin(differ)).repartitionByRange(n, "year", "country_id").sortWithinPartitions("year", "country_id")
-        changed.write.partitionBy("year").parquet(f"{target}/data/{data}")
-    years = {year: held[year] if year not in differ else (data, now[year]) for year in now}
-    listed = spark.createDataFrame([(year, *held_in) for year, held_in in sorted(years.items())], VERSION_SCHEMA)
-    listed.coalesce(1).write.parquet(f"{target}/versions/{data}")
-    before = rows_of(spark, target, {y: held[y] for y in [*differ, *gone] if y in held})
-    return yearly_changes(before, rows_of(spark, target, {y: years[y] for y in differ}))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    changed = fact.where(F.col("year").isin(differ)).repartitionByRange(n, "year", "country_id").sortWithinPartitions("year", "country_id")
+    table.replace(changed, differ, gone, now)
+    return yearly_changes(table.read(STORED, [*differ, *gone], held), table.read(STORED, differ))
