@@ -40,3 +40,14 @@ def test_insults_are_found_with_inserted_characters():
     )
     assert min(plain, gapped) > 0.5 > max(none, empty)
     assert inserted > none
+
+
+@pytest.mark.parametrize("job", [corpus_quality, corpus_toxicity])
+def test_tables_without_labels_or_rows(spark, tmp_path, job):
+    docs = "doc_id bigint, text string, score string"
+    rows = [(1, "some text", "x"), (1, "some text", "x"), (None, "other", "x"), (3, None, "x"), (4, "", "x"), (5, "long words " * 40000, "x")]
+    for name, held in (("some", rows), ("none", [])):
+        spark.createDataFrame(held, docs).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found = job(spark, f"{tmp_path}/{name}").collect()
+        assert len(found) == len(held) and all(0 <= r["score"] <= 1 and r["held_out"] is not None for r in found)

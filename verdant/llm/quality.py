@@ -177,7 +177,7 @@ def quality_score(model: QualityModel, text: Column) -> Column:
 def corpus_quality(spark, sf_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the ids, by checksum, takes no part in training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held)
     scored = docs.select("doc_id", held.alias("held_out"), quality_score(train_quality(docs, labels), F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -201,12 +201,15 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> Toxic
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> ToxicityModel:
-    """Fit on at most `max_documents` labelled rows of `docs`, chosen by a hash of doc_id."""
+    """Fit on at most `max_documents` labelled rows of `docs`, chosen by a hash of doc_id.
+
+    Without any labelled text no word is known to be toxic, and all texts score alike.
+    """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").where("text is not null").select("doc_id", "text", "toxic")
-    sample = sorted(rows.collect())
-    return fit_toxicity([r["text"] for r in sample], np.array([r["toxic"] for r in sample]))
+    sample = [(r["text"], r["toxic"]) for r in sorted(rows.collect())] or [("", 0)]
+    return fit_toxicity([text for text, _ in sample], np.array([toxic for _, toxic in sample]))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
@@ -222,7 +225,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 def corpus_toxicity(spark, sf_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids, by checksum, takes no part in training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held)
     scored = docs.select("doc_id", held.alias("held_out"), toxicity_score(train_toxicity(docs, labels), F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
