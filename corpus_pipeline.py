@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.lines import remove_repeated_lines
@@ -18,6 +18,16 @@ from verdant.session import checkpoint_root
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def carried(docs: DataFrame, *needed: str) -> DataFrame:
+    """The `needed` columns beside whole rows in `row`, so that no other column can clash with those of a stage."""
+    return docs.select(*needed, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+def unpacked(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of `row` as they were, but for the `changed` ones."""
+    return [changed.get(c, F.col("row")[c]).alias(c) for c in docs.schema["row"].dataType.names]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under 0.7, by a model of the labels table. Null and empty texts stay."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -26,10 +36,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that occur earlier in the corpus; a document that loses all its text goes."""
-    cut = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    cut = remove_repeated_lines(carried(docs, "doc_id", "text")).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("row.n_chars"))
+    return cut.select(unpacked(cut, **changed))
 
 
 def with_row_id(docs: DataFrame) -> DataFrame:
@@ -47,18 +58,18 @@ def with_row_id(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates. Rows without doc_id stay; of rows equal in doc_id and text, one stays."""
-    rows = with_row_id(docs)
+    rows = with_row_id(carried(docs, "doc_id", "text"))
     found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
     copies = found.where("not kept").select(F.col("doc_id").alias("row_id")).distinct()
     alone = F.when(F.col("row_id").isNull(), F.monotonically_increasing_id()).otherwise(0)
     rest = rows.join(copies, "row_id", "left_anti").withColumn("own_row", alone)
-    return rest.dropDuplicates(["row_id", "own_row"]).select(docs.columns)
+    return rest.dropDuplicates(["row_id", "own_row"]).select(unpacked(rest))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as the mix takes it."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    mixed = mix_sources(carried(docs, "doc_id", "text", "source")).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(unpacked(mixed))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
