@@ -162,8 +162,9 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
     positive_score and negative_score.
 
     The table stays where it is, each row with the mean and deviation of its
-    segments. Blocks of anchors are sent to it, and bounds from the segments
-    leave few pairs to score in full. Vectors of whole numbers are ranked exactly
+    segments. Blocks of anchors are sent to it. Bounds from the segments rule out
+    pairs before they are scored in full: many where neighbouring components are
+    alike, few where they are independent. Vectors of whole numbers are ranked exactly
     while scores stay below 2^46.
 
     Rows without vec_id, label or vector, or with a null or non-finite
