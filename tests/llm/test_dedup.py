@@ -163,3 +163,25 @@ def test_different_texts_under_one_id_are_judged_apart(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == sorted([(0, a), (1, a), (2, b), (3, c), (3, d), (4, e)])
     plain = drop_near_duplicates(spark, docs.where("doc_id = 1 or doc_id = 4"), "").collect()
     assert sorted(r["doc_id"] for r in plain) == [1, 4]
+
+
+def test_linked_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    lines = []
+    for _ in range(40):
+        line = "".join(rng.choice("abcdefghij é") for _ in range(rng.randint(20, 160)))
+        for _ in range(rng.randint(1, 5)):
+            lines.append(line)
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "#", "##"]) + line[at + 1 :]
+    lines = [line for line in lines if len(line) >= 20]
+    rng.shuffle(lines)
+    sets = [{line[i : i + 5] for i in range(len(line))} for line in lines]
+    first = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    got = remove_repeated_lines(spark.createDataFrame([(i, line, 1, "b") for i, line in enumerate(lines)], SCHEMA)).collect()
+    assert {r["doc_id"] for r in got if r["n_removed"] == 0} == {i for i, f in enumerate(first) if i == f}
