@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from corpus_pipeline import drop_near_duplicates
+from verdant.llm import lines
 from verdant.llm.components import connected_components
 from verdant.llm.lines import BANDS, remove_repeated_lines
 from verdant.llm.neardup import least_matches, near_duplicates
@@ -185,3 +186,16 @@ def test_linked_lines_equal_brute_force(spark):
                 first = [low if f == high else f for f in first]
     got = remove_repeated_lines(spark.createDataFrame([(i, line, 1, "b") for i, line in enumerate(lines)], SCHEMA)).collect()
     assert {r["doc_id"] for r in got if r["n_removed"] == 0} == {i for i, f in enumerate(first) if i == f}
+
+
+def test_lines_that_share_one_passage_need_no_row_for_each_shingle(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("rows for each shingle of lines that their sketches tell apart")
+
+    monkeypatch.setattr(lines, "remaining_pairs", refuse)
+    rng = random.Random(9)
+    passage = sentence(rng, 12)
+    rows = [(i, f"{sentence(rng, 12)} {passage} {sentence(rng, 12)}", 1, "b") for i in range(60)]
+    rows += [(100 + i, f"{text}!", 1, "b") for i, text, *_ in rows]
+    got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"] for r in got if r["n_removed"] == 0} == set(range(60))

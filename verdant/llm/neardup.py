@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.linking import crowded_buckets, link_buckets
+from verdant.llm.linking import crowded_buckets, link_buckets, remaining_pairs
 from verdant.llm.words import window_hashes, word_hashes
 
 BANDS, BAND_ROWS, BATCH = 25, 5, 32
@@ -179,9 +179,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     sets = _shingles_of(bands, docs, words).checkpoint()
     found = link_buckets(
         bands,
-        sets,
-        similarity,
         lambda pairs: _confirmed(_likely(pairs, signatures, similarity, miss), sets, similarity),
+        lambda members: remaining_pairs(members, sets, similarity),
     )
 
     classed = classes.select("set_key", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
