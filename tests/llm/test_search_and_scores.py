@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import duckdb_rows, same_rows
@@ -99,6 +100,24 @@ def test_base_scores_equal_counts(spark, monkeypatch):
     assert len(alone) == len(texts) and all(r["base_score"] == 0 and r["train_tokens"] == 0 for r in alone)
 
 
+def test_mixing_weights_are_the_best_for_all_texts(spark):
+    """However the texts are dealt out, no change of the weights makes all their 600,000 words likelier."""
+    # Texts made up for the test.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in np.minimum(rng.zipf(1.3, 2000), 5000)) for _ in range(300)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = context_mixing.word_counts(docs)
+    frequent = np.sort(counts.toPandas()["word"].to_numpy(np.int64))[:5].view(np.uint64)
+    model = context_mixing.train_mixing(docs.repartition(1), counts, frequent)
+    dealt = context_mixing.train_mixing(docs.repartition(5), counts, frequent)
+    assert np.allclose(model.weights, dealt.weights, atol=1e-3)
+    sums = context_mixing.mixer_sums(model.seen, model.totals, frequent, model.weights, [pa.array(texts)])
+    assert sums[-context_mixing.LEVELS :].sum() == context_mixing.BITS * 300 * 2001
+    slopes, curves = np.split(sums[: -context_mixing.LEVELS].reshape(-1, 48), [context_mixing.CONTEXTS])
+    pull = slopes - context_mixing.CAUTION * (model.weights - context_mixing.START_WEIGHT)
+    assert (np.abs(pull) <= 0.02 * (curves[[0, 2, 5]] + context_mixing.CAUTION)).all()
+
+
 def test_class_probabilities_add_up():
     """Over all classes the next word's probabilities sum to one, whatever the mixer has learned."""
     rng = np.random.default_rng(1)

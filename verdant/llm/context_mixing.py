@@ -29,6 +29,8 @@ CLASSES = 1 << BITS
 LINES = 1 << 16
 SLOTS = 2 * 16 * LINES
 CONTEXTS = 3
+# Slopes and curvatures of a gate's weights.
+SUMS = CONTEXTS + CONTEXTS * (CONTEXTS + 1) // 2
 FREQUENT = 256
 LEVELS = 257
 STEP_WORDS = 2048
@@ -36,8 +38,8 @@ STEP_WORDS = 2048
 PART = 1 << 16
 # The most frequent words are looked up in each task, the others by a join.
 HOT_WORDS = 1 << 17
-# Mixing weights are learned from about this many words of the counted texts.
-TUNING_WORDS = 500_000
+# Mixing weights start here and take at most this many steps, each over all counted texts; caution holds back gates with few words.
+START_WEIGHT, NEWTON_STEPS, CAUTION = 0.4, 8, 50.0
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 
@@ -131,26 +133,68 @@ class MixingModel:
         return out
 
 
-def fit_mixer(seen: np.ndarray, totals: np.ndarray, frequent: np.ndarray, texts: Iterator[pa.Array], rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
-    """Learn weights and refinement online, text by text, from texts that were counted; no bit is judged by its own count."""
-    seen = np.concatenate([seen, class_tree(totals)])
-    weights = np.full((CONTEXTS, _GATES), 0.4)
-    hits = 50 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS // 2) / 16))
+def mixer_sums(seen: np.ndarray, totals: np.ndarray, frequent: np.ndarray, weights: np.ndarray, texts: Iterator[pa.Array]) -> np.ndarray:
+    """Sums over every bit of counted texts, at these weights; no bit is judged by its own count.
+
+    The rows of the first part are the slopes of the log likelihood and its
+    curvatures (the lower triangle) by gate; the rest says how often a bit of
+    each level came.
+    """
+    # What the model says of each bit, and how often its context came, if this one time had not been counted.
+    both = np.concatenate([seen, class_tree(totals)]).astype(np.float32).reshape(-1, 2)
+    logits = (np.log(np.maximum(both - 1, 0) + np.float32(0.4)) - np.log(both[:, ::-1] + np.float32(0.4))).ravel()
+    trusts = _TRUST[np.clip(both.sum(1) - 1, 0, 255).astype(np.int64)]
+    weights = weights.astype(np.float32)
+    sums, hits = np.zeros((SUMS, _GATES)), np.zeros(LEVELS)
     for column in texts:
         for words, bounds in word_stream(column):
             for _, classes, lines in steps(words, bounds, frequent):
                 lines = np.concatenate([lines, (_LINE[:, classes] + 2 * LINES)[None]])
-                at = (lines << 5)[:, :, None] + np.take(_PLACE, classes, axis=2)
-                came, other = np.maximum(seen[at] - 1.0, 0), seen[at ^ 1]
-                x = np.log(came + 0.4) - np.log(other + 0.4)
-                trust = _TRUST[np.minimum(came + other, 255).astype(np.int64)[:, :, 0]]
+                x = np.take(logits, (lines << 5)[:, :, None] + np.take(_PLACE, classes, axis=2))
+                # The first counter of a line counts all that came in its context.
+                trust = np.take(trusts, (lines[:2] << 4) + 1)
                 gate = trust[0] * 4 + trust[1] + _GROUP
                 z = (weights[:, gate][:, :, None] * x).sum(0)
-                slope = (x / (1 + np.exp(z))).sum(2)
-                size = 4 * np.bincount(gate.ravel(), minlength=_GATES) + 50
-                for k in range(CONTEXTS):
-                    weights[k] += rate * np.bincount(gate.ravel(), slope[k].ravel(), _GATES) / size
                 hits += np.bincount(levels(z).ravel(), minlength=LEVELS)
+                missed = 1 / (1 + np.exp(z))
+                parts = [missed * x[j] for j in range(CONTEXTS)]
+                totalled = [part.sum(1) for part in parts]
+                for j in range(CONTEXTS):
+                    parts[j] *= 1 - missed
+                    totalled += [np.einsum("gbw,gbw->gw", parts[j], x[k]) for k in range(j + 1)]
+                for row, part in zip(sums, totalled):
+                    row += np.bincount(gate.ravel(), part.ravel(), _GATES)
+    return np.append(sums, hits)
+
+
+def fit_mixer(docs: DataFrame, seen: np.ndarray, totals: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mixing weights and refinement of the counted texts `docs`, by Newton steps on the likelihood of all their words."""
+    shared = docs.sparkSession.sparkContext.broadcast(seen)
+
+    def passed(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = mixer_sums(shared.value, totals, frequent, weights, (batch["text"] for batch in batches))
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
+
+        rows = docs.select("text").mapInArrow(add, "sums binary").collect()
+        total = sum((np.frombuffer(row["sums"]) for row in rows), np.zeros(SUMS * _GATES + LEVELS))
+        return total[:-LEVELS].reshape(-1, _GATES), total[-LEVELS:]
+
+    weights = np.full((CONTEXTS, _GATES), START_WEIGHT)
+    for _ in range(NEWTON_STEPS):
+        sums, hits = passed(weights)
+        # Gates with few words stay near the start.
+        slopes = sums[:CONTEXTS] - CAUTION * (weights - START_WEIGHT)
+        curves = np.zeros((_GATES, CONTEXTS, CONTEXTS))
+        low, high = np.tril_indices(CONTEXTS)
+        curves[:, low, high] = curves[:, high, low] = sums[CONTEXTS:].T
+        curves += CAUTION * np.eye(CONTEXTS)
+        step = np.linalg.solve(curves, slopes.T[..., None])[..., 0].T
+        weights = weights + step
+        # What is left after a step is about the square of it, so the levels of the last pass serve as well.
+        if np.abs(step).max() < 0.1:
+            break
+    hits = hits + 50 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS // 2) / 16))
     return weights.astype(np.float32), np.log10(hits / (hits + hits[::-1]))
 
 
@@ -201,27 +245,14 @@ def bit_counts(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
 
 def train_mixing(docs: DataFrame, counts: DataFrame, frequent: np.ndarray) -> MixingModel:
-    """A model of all texts of `docs`, whose word counts are `counts`, with its most frequent words; about TUNING_WORDS words set the mixing weights."""
+    """A model of all texts of `docs`, whose word counts are `counts`, with its most frequent words."""
     in_class = F.shiftrightunsigned("word", 64 - BITS).alias("class")
     totals, outcomes = np.zeros(CLASSES), np.ones(CLASSES)
     for row in counts.groupBy(in_class).agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         totals[row["class"]] = row["n"]
         outcomes[row["class"]] += row["n"] + row["words"]
     seen = bit_counts(docs, frequent)
-    share = min(1.0, TUNING_WORDS / max(totals.sum(), 1))
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    shared = docs.sparkSession.sparkContext.broadcast(seen)
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, refined = fit_mixer(shared.value, totals, frequent, (batch["text"] for batch in batches))
-        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([refined.tobytes()])], ["weights", "refined"])
-
-    fitted = sample.repartition(1).mapInArrow(fit, "weights binary, refined binary").collect()
-    if fitted:
-        weights = np.frombuffer(fitted[0]["weights"], dtype=np.float32).reshape(CONTEXTS, -1)
-        refined = np.frombuffer(fitted[0]["refined"])
-    else:
-        weights, refined = fit_mixer(seen, totals, frequent, iter(()))
+    weights, refined = fit_mixer(docs, seen, totals, frequent)
     return MixingModel(frequent, totals, outcomes, seen, weights, refined)
 
 
