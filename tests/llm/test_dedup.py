@@ -10,6 +10,7 @@ from verdant.llm.components import connected_components
 from verdant.llm.lines import BANDS, remove_repeated_lines
 from verdant.llm.neardup import least_matches, near_duplicates
 from verdant.llm.substrings import remove_repeated_passages
+from verdant.session import SHUFFLE_CLEANUP, brief_shuffles
 
 SCHEMA = "doc_id bigint, text string, n bigint, cuts string"
 
@@ -166,6 +167,22 @@ def test_different_texts_under_one_id_are_judged_apart(spark):
     assert sorted(r["doc_id"] for r in plain) == [1, 4]
 
 
+def test_bands_of_lines_are_dealt_out_once(spark):
+    rows = [(i, f"line {i // 2} made up for this test") for i in range(20)]
+    crowded = lines._crowded(spark.createDataFrame(rows, "key bigint, line string"))
+    assert {r["n"] > 1 for r in crowded.collect()} == {True}
+    final = crowded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    dealt = [row for row in final if "Exchange hashpartitioning(bucket" in row]
+    assert len(dealt) == 2 and sum("ReusedExchange" in row for row in dealt) == 1
+
+
+def test_shuffle_files_are_kept_again_after_brief_shuffles(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    with brief_shuffles(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
 def test_linked_lines_equal_brute_force(spark):
     rng = random.Random(8)
     lines = []
